@@ -9,16 +9,16 @@ that holds a third of the data. Instead:
 2. sort each partition; the physical row index inside a partition comes from
    ``monotonically_increasing_id`` (or from a vectorised pass when running
    byte totals are needed as well);
-3. count rows (and sum weights) per (partition, group): at most
-   ``partitions + groups`` rows;
-4. running sums over that small table give, per (partition, group), the rows
-   of the group in earlier partitions and the rows of earlier groups in the
-   same partition;
-5. join the small table back on (partition, group) and add the index.
-
-The range exchange is created with an explicit partition count, which adaptive
-execution never coalesces, so the partition id seen by the counting branch is
-the one seen by the numbering branch (the exchange itself is reused).
+3. checkpoint the tagged rows, so that counting and numbering read the very
+   same partitions;
+4. count rows (and sum weights) per (partition, group): at most
+   ``partitions + groups`` rows, with the index of each group's first row;
+5. running sums over that small table give, per (partition, group), the rows
+   of the group in earlier partitions;
+6. join the small table back on (partition, group) and add the index.
+
+The join key holds one partition's rows at most, so it cannot skew, and the
+small table is broadcast only under a proven row bound.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lineorder.plans.sizing import attach_small, partitions_for
+from lineorder.plans.sizing import attach_small, durable, partitions_for
 
 _INDEX_BITS = 33
 _INDEX_MASK = (1 << _INDEX_BITS) - 1
@@ -66,7 +66,7 @@ def with_positions(
     key holds at most one partition's rows.
     """
     within = list(within)
-    keys = [*within, *order_by, *distinct_on, *tie_break]
+    keys = list(dict.fromkeys([*within, *order_by, *distinct_on, *tie_break]))
     n = partitions or partitions_for(df)
     ranged = df.repartitionByRange(n, *keys)
     if distinct_on:
@@ -84,40 +84,39 @@ def with_positions(
                   .withColumn("_part", F.shiftright("_rid", _INDEX_BITS).cast("int"))
                   .withColumn("_idx", F.col("_rid").bitwiseAND(F.lit(_INDEX_MASK)))
                   .drop("_rid"))
-
-    aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(w).alias(f"_w_{out}") for out, w in weights.items()]
-    counts = ranged.groupBy(F.spark_partition_id().alias("_part"), *within).agg(*aggs)
-
-    earlier_parts = (Window.partitionBy(*within) if within else Window).orderBy("_part") \
+    # The counts below and the rows they number must come from one and the
+    # same range exchange: the partitioner samples with an RDD-specific seed,
+    # so two exchanges may cut differently. A reliable checkpoint fixes the
+    # partitions once and also cuts the lineage for executor loss.
+    tagged = durable(tagged)
+
+    aggs = [F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")]
+    for out, weight in weights.items():
+        aggs += [F.sum(weight).alias(f"_sum_{out}"), F.min_by(f"_run_{out}", "_idx").alias(f"_first_{out}")]
+    counts = tagged.groupBy("_part", *within).agg(*aggs)
+
+    earlier = (Window.partitionBy(*within) if within else Window).orderBy("_part") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    sums = [("_n", "_before", "_skip")] + [(f"_w_{o}", f"_wb_{o}", f"_ws_{o}") for o in weights]
-    offsets = counts
-    for src, before, _ in sums:
-        offsets = offsets.withColumn(before, F.coalesce(F.sum(src).over(earlier_parts), F.lit(0)))
-    if within:
-        earlier_groups = Window.partitionBy("_part").orderBy(*within) \
-            .rowsBetween(Window.unboundedPreceding, -1)
-        for src, _, skip in sums:
-            offsets = offsets.withColumn(skip, F.coalesce(F.sum(src).over(earlier_groups), F.lit(0)))
-    else:
-        for src, _, skip in sums:
-            offsets = offsets.withColumn(skip, F.lit(0).cast("long"))
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    for out in weights:
+        offsets = offsets.withColumn(f"_wb_{out}", F.coalesce(F.sum(f"_sum_{out}").over(earlier), F.lit(0)))
     if total_col:
         whole = Window.partitionBy(*within) if within else Window.partitionBy(F.lit(0))
         offsets = offsets.withColumn("_total", F.sum("_n").over(whole))
-    keep = ["_part", *within, "_before", "_skip"] + [c for o in weights for c in (f"_wb_{o}", f"_ws_{o}")]
+    keep = ["_part", *within, "_before", "_first"]
+    keep += [c for o in weights for c in (f"_wb_{o}", f"_first_{o}")]
     keep += ["_total"] if total_col else []
     offsets = offsets.select(*keep)
 
     bound = n + (group_bound if within else 0) if (group_bound is not None or not within) else None
     joined = attach_small(tagged, offsets, ["_part", *within], row_bound=bound)
-    out = joined.withColumn(pos_col, F.col("_before") + F.col("_idx") - F.col("_skip") + 1)
+    out = joined.withColumn(pos_col, F.col("_before") + F.col("_idx") - F.col("_first") + 1)
     for o in weights:
-        out = out.withColumn(o, F.col(f"_wb_{o}") + F.col(f"_run_{o}") - F.col(f"_ws_{o}"))
+        out = out.withColumn(o, (F.col(f"_wb_{o}") + F.col(f"_run_{o}") - F.col(f"_first_{o}")).cast("long"))
     if total_col:
         out = out.withColumnRenamed("_total", total_col)
-    drop = ["_part", "_idx", "_before", "_skip"] + [c for o in weights
-                                                    for c in (f"_wb_{o}", f"_ws_{o}", f"_run_{o}")]
+    drop = ["_part", "_idx", "_before", "_first"] + [c for o in weights
+                                                     for c in (f"_wb_{o}", f"_first_{o}", f"_run_{o}")]
     return out.drop(*drop)
 
 

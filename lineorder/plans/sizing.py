@@ -9,6 +9,7 @@ the job runs, never from a sample of the data.
 from __future__ import annotations
 
 import math
+import tempfile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,3 +56,30 @@ def attach_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "in
 def row_count_bound(df: DataFrame) -> int:
     """Exact row count of a small dimension table (one cheap job), used as a bound."""
     return df.count()
+
+
+def checkpoint_folder(spark) -> str:
+    """The shared folder for checkpoints and job scratch space.
+
+    Read from the session (``spark.checkpoint.dir`` or the context's
+    checkpoint folder). Only a local-mode session without one gets a fresh
+    temporary folder; on a cluster an unset folder is an error, since a
+    machine-local path would not survive the loss of that machine.
+    """
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
+        configured = tempfile.mkdtemp(prefix="lineorder-checkpoint-")
+    sc.setCheckpointDir(configured)
+    return sc._jsc.sc().getCheckpointDir().get()
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint ``df`` into the session's checkpoint folder (eagerly)."""
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
