@@ -44,17 +44,11 @@ def parse_segments(raw_lines: DataFrame) -> DataFrame:
     is_record = F.col("outcome") == L.RECORD
     # Each intermediate value is its own column, so Catalyst computes it once
     # instead of inlining the decoding into every rule that reads it.
-    return (
+    staged = (
         raw_lines
         .withColumn("_chars", L.byte_chars(F.col("data")))
-        .withColumn("segment_bytes", F.length(chars).cast("long"))
         .withColumn("has_crlf", chars.endswith(L.CRLF))
-        .withColumn("has_bom", (F.col("line_no") == 1) & chars.startswith(L.BOM))
-        .withColumn("_crlf_count", L.count_substring(chars, L.CRLF))
-        .withColumn("bare_lf", L.count_substring(chars, "\n") - F.col("_crlf_count"))
-        .withColumn("bare_cr", L.count_substring(chars, "\r") - F.col("_crlf_count"))
-        .withColumn("_no_bom", F.when(F.col("has_bom"), chars.substr(F.lit(len(L.BOM) + 1), F.length(chars)))
-                    .otherwise(chars))
+        .withColumn("_no_bom", L.strip_bom(chars, F.col("line_no")))
         .withColumn("body", F.when(F.col("has_crlf"),
                                    F.col("_no_bom").substr(F.lit(1), F.length("_no_bom") - len(L.CRLF)))
                     .otherwise(F.col("_no_bom")))
@@ -65,8 +59,23 @@ def parse_segments(raw_lines: DataFrame) -> DataFrame:
         .withColumn("outcome", outcome)
         .withColumn("number", F.when(is_record, F.col("_value")))
         .withColumn("text", F.when(is_record, L.fold_ascii(F.col("raw_text"))))
-        .drop("_chars", "_crlf_count", "_no_bom", "_sep_at", "_field", "_value")
     )
+    # The parse leaves through a one-row generator: a filter on its results
+    # (for example outcome = 'record') cannot be pushed below a Generate, so it
+    # is not rewritten into a copy of the whole parse over the raw bytes.
+    fields = F.struct(*[F.col(c) for c in PARSED_COLUMNS])
+    parsed = staged.select(*raw_lines.columns, F.inline(F.array(fields)))
+    # Cheap per-segment facts stay outside, where unused ones are pruned.
+    raw = L.byte_chars(F.col("data"))
+    crlf_count = L.count_substring(raw, L.CRLF)
+    return (parsed
+            .withColumn("segment_bytes", F.octet_length("data").cast("long"))
+            .withColumn("has_bom", (F.col("line_no") == 1) & raw.startswith(L.BOM))
+            .withColumn("bare_lf", L.count_substring(raw, "\n") - crlf_count)
+            .withColumn("bare_cr", L.count_substring(raw, "\r") - crlf_count))
+
+
+PARSED_COLUMNS = ("has_crlf", "body", "raw_text", "outcome", "number", "text")
 
 
 def distinct_segments(parsed: DataFrame) -> DataFrame:
