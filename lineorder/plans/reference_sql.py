@@ -13,7 +13,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 # Queries over sort requests also need the resolved-requests expressions.
-_REQUEST_QUERIES = {"sort_request_status", "sort_file_requests", "resolve_output_targets",
+_REQUEST_QUERIES = {"sort_request_status", "sort_file_requests", "resolve_output_targets", "verify_sort_output",
                     "sorted_runs", "multi_pass_merge"}
 # Queries over generate requests only read gen_requests.
 _STANDALONE = {"gen_request_status", "plan_generation"}
