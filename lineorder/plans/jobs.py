@@ -130,3 +130,33 @@ def write_generated_files(spark: SparkSession, folder: str, store: str, seed: in
     return rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("records"),
                                           F.sum("record_bytes").cast("long").alias("bytes"),
                                           F.count_if("from_pool").alias("duplicate_hits"))
+
+
+RECORDS_TABLE = "records"
+QUARANTINE_TABLE = "quarantine"
+
+
+def load_line_files(spark: SparkSession, folder: str, warehouse: str, file_ids: list[int] | None = None) -> None:
+    """Load files into ``<warehouse>/records`` and ``<warehouse>/quarantine``, partitioned by file.
+
+    Loading a file again replaces its partition (dynamic partition overwrite),
+    so any number of re-runs, or a run restarted after a stop, leaves each
+    file's rows exactly once: a stopped job commits nothing, and a finished
+    one replaces whole files. ``file_ids`` limits the load to some files.
+    Segments are range-partitioned on (file_id, line_no): copies meet in one
+    task, and a file holding a third of all lines is spread over many tasks.
+    """
+    from lineorder.plans.records import ingest_line_files
+
+    t = Tables(spark, folder)
+    parsed = t.parsed
+    recs = ingest_line_files(spark, folder)
+    bad = parsed.where(F.col("outcome").isin(*L.BAD_OUTCOMES)).select("file_id", "line_no", "outcome", "data")
+    if file_ids is not None:
+        recs = recs.where(F.col("file_id").isin(file_ids))
+        bad = bad.where(F.col("file_id").isin(file_ids))
+    for frame, name in ((recs, RECORDS_TABLE), (bad.dropDuplicates(["file_id", "line_no"]), QUARANTINE_TABLE)):
+        n = partitions_for(frame)
+        (frame.repartitionByRange(n, "file_id", "line_no")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_id").parquet(os.path.join(warehouse, name)))

@@ -43,6 +43,15 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         .select("file_id", "seq", "line_no", "number", "text")
 
 
+def ingest_line_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The records table: every record of every file, with the file's path and role."""
+    t = Tables(spark, folder)
+    files = t.line_files.select("file_id", "path", "role")
+    recs = unique_records(t)
+    return attach_small(recs, files, ["file_id"], "left", row_bound=t.file_count).select(
+        "file_id", "line_no", "path", "role", "number", "text")
+
+
 def read_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Files the strict reader rejects, with their first bad line and its outcome."""
     t = Tables(spark, folder)
