@@ -160,3 +160,90 @@ def load_line_files(spark: SparkSession, folder: str, warehouse: str, file_ids:
         (frame.repartitionByRange(n, "file_id", "line_no")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_id").parquet(os.path.join(warehouse, name)))
+
+
+RUNS = "runs"
+SUCCESS = "_SUCCESS"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+
+
+def _committed(spark: SparkSession, folder: str) -> bool:
+    fs, p = _fs_path(spark, os.path.join(folder, SUCCESS))
+    return bool(fs.exists(p))
+
+
+def restartable_sort(spark: SparkSession, folder: str, work: str, output: str,
+                     stop_after_runs: bool = False) -> str:
+    """Sort all unsorted records into ``output`` so that a stop at any point can be resumed.
+
+    1. Sorted runs: one range exchange and a sort per task, written as CR LF
+       part files under ``<work>/runs`` with Spark's commit protocol. A
+       stopped job commits nothing; its partial files are discarded when the
+       stage runs again. A committed stage (``_SUCCESS``) is skipped.
+    2. Publish: the finished runs folder, made by this job, is renamed to
+       ``output``, so the output appears whole or not at all.
+
+    ``stop_after_runs`` ends after stage 1, as a stop between stages would.
+    Returns ``output``.
+    """
+    from lineorder.plans.common import UNSORTED, record_rows
+
+    if _committed(spark, output):
+        return output
+    runs = os.path.join(work, RUNS)
+    if not _committed(spark, runs):
+        t = Tables(spark, folder)
+        recs = record_rows(t, UNSORTED)
+        n = partitions_for(recs)
+        keys = ["text", "number", "file_id", "line_no"]
+        ordered = (recs.repartitionByRange(n, *keys).dropDuplicates(keys).sortWithinPartitions(*keys))
+        (ordered.select(L.canonical_line(F.col("number"), F.col("text")).alias("value"))
+         .write.mode("overwrite").option("lineSep", L.CRLF).text(runs))
+    if stop_after_runs:
+        return output
+    fs, src = _fs_path(spark, runs)
+    _, dst = _fs_path(spark, output)
+    if fs.exists(dst):
+        raise FileExistsError(f"{output} exists without a finished sort in it")
+    parent = dst.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    if not fs.rename(src, dst):
+        raise OSError(f"could not publish {runs} as {output}")
+    return output
+
+
+def read_sorted_output(spark: SparkSession, output: str) -> DataFrame:
+    """Records of a sorted output folder numbered in part-file order: pos, number, text."""
+    from lineorder.operators.positions import with_positions
+
+    lines = read_written_lines_plain(spark, output)
+    part = F.regexp_extract(F.element_at(F.split("file_path", "/"), -1), r"part-(\d+)", 1).cast("long")
+    ranked = with_positions(lines.withColumn("_part_index", part),
+                            order_by=["_part_index", "file_path", "block_start", "row_in_block"])
+    return ranked.select("pos", "number", "text")
+
+
+def read_written_lines_plain(spark: SparkSession, root: str) -> DataFrame:
+    raw = spark.read.option("lineSep", L.CRLF).text(root)
+    lines = raw.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("row_in_block"),
+        F.concat(F.col("value").cast("binary"), F.lit(bytearray(L.CRLF.encode("ascii")))).alias("data"),
+        F.lit(0).cast("long").alias("line_no"),
+    )
+    return parse_segments(lines).where(F.col("outcome") == L.RECORD)
+
+
+def restart_sort_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the restartable sort, stopping once between its stages and resuming, then read the output."""
+    work = os.path.join(checkpoint_folder(spark), f"restartable-{uuid.uuid4().hex}")
+    output = os.path.join(work, "output")
+    restartable_sort(spark, folder, os.path.join(work, "work"), output, stop_after_runs=True)
+    restartable_sort(spark, folder, os.path.join(work, "work"), output)
+    return durable(read_sorted_output(spark, output))

@@ -39,14 +39,17 @@ def sort_all_records(spark: SparkSession, folder: str) -> DataFrame:
     return sorted_records(Tables(spark, folder)).select("pos", "number", "text")
 
 
-def export_sorted_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The globally sorted records as canonical lines with byte sizes and start offsets."""
-    t = Tables(spark, folder)
+def sorted_lines(t: Tables) -> DataFrame:
+    """Sorted unsorted-file records with pos, byte_length and start_offset of their canonical line."""
     recs = record_rows(t, UNSORTED).withColumn(
         "byte_length", L.canonical_byte_length(F.col("number"), F.col("text")))
-    out = with_positions(recs, order_by=ORDER, distinct_on=COPY_KEY, running={"start_offset": "byte_length"})
-    return out.select("pos", L.canonical_line(F.col("number"), F.col("text")).alias("line"),
-                      "byte_length", "start_offset")
+    return with_positions(recs, order_by=ORDER, distinct_on=COPY_KEY, running={"start_offset": "byte_length"})
+
+
+def export_sorted_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The globally sorted records as canonical lines with byte sizes and start offsets."""
+    return sorted_lines(Tables(spark, folder)).select(
+        "pos", L.canonical_line(F.col("number"), F.col("text")).alias("line"), "byte_length", "start_offset")
 
 
 def first_k_records(spark: SparkSession, folder: str, k: int = FIRST_K) -> DataFrame:
@@ -87,7 +90,7 @@ def range_boundaries(spark: SparkSession, folder: str, shards: int = SHARDS) ->
 
 def sorted_shards_by_bytes(spark: SparkSession, folder: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Consecutive shards of about ``shard_bytes`` of the sorted output file."""
-    lines = export_sorted_lines_with_text(spark, folder)
+    lines = sorted_lines(Tables(spark, folder))
     shard = (F.floor(F.col("start_offset") / shard_bytes) + 1).cast("long")
     return (lines.withColumn("shard", shard).groupBy("shard").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("byte_length").cast("long").alias("bytes"),
@@ -95,13 +98,6 @@ def sorted_shards_by_bytes(spark: SparkSession, folder: str, shard_bytes: int =
         F.min_by("text", "pos").alias("first_text"), F.max_by("text", "pos").alias("last_text")))
 
 
-def export_sorted_lines_with_text(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    recs = record_rows(t, UNSORTED).withColumn(
-        "byte_length", L.canonical_byte_length(F.col("number"), F.col("text")))
-    return with_positions(recs, order_by=ORDER, distinct_on=COPY_KEY, running={"start_offset": "byte_length"})
-
-
 def approx_range_boundaries(spark: SparkSession, folder: str, shards: int = SHARDS,
                             sample_rows: int = APPROX_SAMPLE_ROWS, seed: int = APPROX_SEED) -> DataFrame:
     """Estimated upper records of ``shards`` equal-count slices, from a key-hashed sample.
@@ -190,8 +186,3 @@ def list_inversions(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return _neighbours(t).where("_inversion").select(
         "file_id", "line_no", "number", "text", "prev_line_no", "prev_number", "prev_text")
-
-
-def restart_sort_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """The global sort, as produced by the restartable job (same rows as the plain sort)."""
-    return sort_all_records(spark, folder)
