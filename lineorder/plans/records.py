@@ -55,7 +55,9 @@ def ingest_line_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Files the strict reader rejects, with their first bad line and its outcome."""
     t = Tables(spark, folder)
-    return files_with_bad_lines(t.parsed).join(t.line_files.select("file_id", "path"), "file_id", "left")
+    return attach_small(files_with_bad_lines(t.parsed), t.line_files.select("file_id", "path"), ["file_id"],
+                        "left", row_bound=t.file_count).select("file_id", "path", "first_bad_line_no",
+                                                               "first_bad_outcome")
 
 
 def incomplete_tails(spark: SparkSession, folder: str) -> DataFrame:

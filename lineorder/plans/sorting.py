@@ -138,7 +138,9 @@ def sort_each_file(spark: SparkSession, folder: str) -> DataFrame:
 def sort_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Unsorted files the per-file sort rejects, with the first bad line and why."""
     t = Tables(spark, folder)
-    return keep_role(files_with_bad_lines(t.parsed), t, UNSORTED)
+    failing = keep_role(files_with_bad_lines(t.parsed), t, UNSORTED)
+    return attach_small(failing, t.line_files.select("file_id", "path"), ["file_id"], "left",
+                        row_bound=t.file_count).select("file_id", "path", "first_bad_line_no", "first_bad_outcome")
 
 
 def merge_sorted(spark: SparkSession, folder: str) -> DataFrame:
