@@ -172,7 +172,7 @@ def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     recs = unique_records(t, UNSORTED)
     pool = t.text_pool.select("text").distinct().withColumn("_hit", F.lit(True))
-    flagged = attach_small(recs, pool, ["text"], "left", row_bound=t.text_pool.count())
+    flagged = attach_small(recs, pool, ["text"], "left", row_bound=t.pool_count)
     return flagged.agg(
         F.count(F.lit(1)).alias("records"),
         F.coalesce(F.sum(L.canonical_byte_length(F.col("number"), F.col("text"))), F.lit(0)).cast("long")
@@ -193,7 +193,7 @@ def pool_usage(spark: SparkSession, folder: str) -> DataFrame:
     """For every pool row, the records of all files whose text is that pool text."""
     t = Tables(spark, folder)
     pool_texts = t.text_pool.select("text").distinct()
-    pool_rows = t.text_pool.count()
+    pool_rows = t.pool_count
     hits = attach_small(record_rows(t, cols=("text",)), pool_texts, ["text"], "left_semi", row_bound=pool_rows)
     counts = hits.dropDuplicates(["file_id", "line_no"]).groupBy("text").agg(F.count(F.lit(1)).alias("records"))
     return (t.text_pool.select("pool_id", "text").join(counts, "text", "left")

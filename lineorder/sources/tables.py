@@ -56,3 +56,13 @@ class Tables:
     def file_count(self) -> int:
         """Rows of ``line_files``: a bound on the number of files in any query."""
         return self.line_files.count()
+
+    @cached_property
+    def pool_count(self) -> int:
+        """Rows of ``text_pool``: a bound on pool texts."""
+        return self.text_pool.count()
+
+    @cached_property
+    def request_count(self) -> int:
+        """Rows of ``sort_requests``: a bound on sort requests."""
+        return self.sort_requests.count()
