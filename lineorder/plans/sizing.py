@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # Bytes per partition an explicit exchange aims for (Spark's default advisory size is 64 MiB;
 # sort partitions hold shuffle rows, which are larger than the compressed scan).
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+# Bound on how much a job's rows outgrow its inputs (decoded text, per-request copies).
+INPUT_GROWTH = 4
 # Partition id must fit in the 31 upper bits of monotonically_increasing_id.
 MAX_PARTITIONS = 1 << 20
 # Largest small side, in rows, that is broadcast on the strength of a proven row bound.
@@ -26,14 +28,20 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     """Partition count for an explicit exchange over ``df``.
 
-    Uses Catalyst's size estimate of the optimised plan (an upper bound for
-    scans, projections and filters), and never fewer partitions than
-    ``spark.sql.shuffle.partitions`` so a cluster's setting is respected.
+    The size is Catalyst's estimate of the optimised plan, bounded by the
+    summed sizes of the plan's leaf relations: without cost-based statistics a
+    join is estimated as the product of its sides, which would ask for far too
+    many partitions, while these jobs never grow their input beyond a small
+    factor. Never fewer than ``spark.sql.shuffle.partitions``.
     """
     spark = df.sparkSession
     floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        plan = df._jdf.queryExecution().optimizedPlan()
+        estimate = int(plan.stats().sizeInBytes().toString())
+        leaves = plan.collectLeaves()
+        inputs = sum(int(leaves.apply(i).stats().sizeInBytes().toString()) for i in range(leaves.size()))
+        size = min(estimate, INPUT_GROWTH * inputs) if inputs > 0 else estimate
     except Exception:
         return floor
     wanted = math.ceil(size / max(1, target_bytes))
