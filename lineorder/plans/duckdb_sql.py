@@ -20,12 +20,12 @@ _STANDALONE = {"gen_request_status", "plan_generation"}
 _SHARED = {"segments", "requests"}
 
 
-def reference_queries() -> list[str]:
+def duckdb_queries() -> list[str]:
     """Names of the queries that have a DuckDB statement."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in _SHARED)
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """The complete DuckDB statement for query ``name``."""
     body = (SQL_DIR / f"{name}.sql").read_text()
     if name in _STANDALONE:
