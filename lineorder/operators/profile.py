@@ -68,9 +68,12 @@ def duplicate_share(records: DataFrame) -> DataFrame:
                     (F.col("repeated") / F.col("records")).alias("share")))
 
 
-def length_histogram(records: DataFrame) -> DataFrame:
-    """Text byte lengths in power-of-two buckets: 0 for empty, k for 2^(k-1) <= L < 2^k."""
-    length = F.octet_length("text").cast("long")
+def length_histogram(records: DataFrame, length_col: str | None = None) -> DataFrame:
+    """Text byte lengths in power-of-two buckets: 0 for empty, k for 2^(k-1) <= L < 2^k.
+
+    ``length_col`` names a precomputed length column; by default ``text`` is measured.
+    """
+    length = F.col(length_col).cast("long") if length_col else F.octet_length("text").cast("long")
     bucket = F.when(length == 0, F.lit(0)).otherwise(F.length(F.bin(length))).cast("int")
     counted = (records.select(length.alias("L"), bucket.alias("bucket"))
                .groupBy("bucket").agg(F.count(F.lit(1)).alias("records"), F.sum("L").alias("bytes")))

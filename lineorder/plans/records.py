@@ -168,16 +168,21 @@ def profile_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Records, canonical bytes and pool-text records of the unsorted files."""
+    """Records, canonical bytes and pool-text records of the unsorted files.
+
+    Each record's size and pool hit are computed before copies are removed,
+    so the copy-removal exchange carries two small columns, not the text.
+    """
     t = Tables(spark, folder)
-    recs = unique_records(t, UNSORTED)
     pool = t.text_pool.select("text").distinct().withColumn("_hit", F.lit(True))
-    flagged = attach_small(recs, pool, ["text"], "left", row_bound=t.pool_count)
-    return flagged.agg(
+    recs = attach_small(record_rows(t, UNSORTED), pool, ["text"], "left", row_bound=t.pool_count)
+    facts = recs.select("file_id", "line_no",
+                        L.canonical_byte_length(F.col("number"), F.col("text")).alias("_bytes"),
+                        F.coalesce("_hit", F.lit(False)).alias("_hit"))
+    return facts.dropDuplicates(["file_id", "line_no"]).agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(L.canonical_byte_length(F.col("number"), F.col("text"))), F.lit(0)).cast("long")
-        .alias("bytes"),
-        F.count_if(F.coalesce("_hit", F.lit(False))).alias("pool_hits"),
+        F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long").alias("bytes"),
+        F.count_if("_hit").alias("pool_hits"),
     )
 
 
@@ -221,13 +226,26 @@ def duplicate_share_per_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """Power-of-two histogram of folded text lengths of the unsorted records."""
-    return P.length_histogram(unique_records(Tables(spark, folder), UNSORTED, cols=("text",)))
+    """Power-of-two histogram of folded text lengths of the unsorted records.
+
+    Lengths are taken before copies are removed, so the exchange carries no text.
+    """
+    lengths = record_rows(Tables(spark, folder), UNSORTED, cols=("text",)).select(
+        "file_id", "line_no", F.octet_length("text").cast("long").alias("text_bytes"))
+    return P.length_histogram(lengths.dropDuplicates(["file_id", "line_no"]), length_col="text_bytes")
 
 
 def approx_distinct_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact record count and estimated distinct texts of the unsorted records."""
-    return P.approx_distinct_texts(unique_records(Tables(spark, folder), UNSORTED, cols=("text",)))
+    """Exact record count and estimated distinct texts of the unsorted records.
+
+    Copies do not change the distinct texts, so the sketch reads the rows as
+    they are; only the exact count removes copies, over the key columns alone.
+    """
+    t = Tables(spark, folder)
+    rows = record_rows(t, UNSORTED, cols=("text",))
+    exact = rows.select("file_id", "line_no").dropDuplicates().agg(F.count(F.lit(1)).alias("n"))
+    sketch = P.approx_distinct_texts(rows)
+    return sketch.select(exact.scalar().alias("records"), "distinct_texts")
 
 
 def heavy_hitter_texts(spark: SparkSession, folder: str) -> DataFrame:

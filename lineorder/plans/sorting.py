@@ -17,7 +17,7 @@ from lineorder.operators.parse import files_with_bad_lines
 from lineorder.operators.positions import with_positions
 from lineorder.operators.sequence import in_line_order
 from lineorder.plans.common import SORTED, UNSORTED, keep_role, record_rows, unique_records
-from lineorder.plans.sizing import attach_small
+from lineorder.plans.sizing import attach_small, durable
 from lineorder.sources.tables import Tables
 
 ORDER = ["text", "number"]
@@ -53,11 +53,29 @@ def export_sorted_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_k_records(spark: SparkSession, folder: str, k: int = FIRST_K) -> DataFrame:
-    """The first k records of the global order: a per-task top-k merged in one small step."""
+    """The first k records of the global order, without sorting or shuffling the whole input.
+
+    Each task keeps its k' smallest rows and one task merges them (Spark's
+    top-k); copies of a segment are then removed inside those k' rows. If
+    copies left fewer than k records, k' doubles and the top-k runs again, so
+    the result is exact however many copies there are.
+    """
     t = Tables(spark, folder)
-    top = unique_records(t, UNSORTED).orderBy(*ORDER).limit(k)
-    pos = F.row_number().over(Window.orderBy(*ORDER)).cast("long")
-    return top.select(pos.alias("pos"), "number", "text")
+    rows = record_rows(t, UNSORTED)
+    keys = [*ORDER, *COPY_KEY]
+    wanted = 2 * k
+    while True:
+        # At most ``wanted`` rows: stored once, then counted and reused without another scan.
+        top = durable(rows.orderBy(*keys).limit(wanted))
+        kept = top.dropDuplicates(COPY_KEY)
+        counts = top.agg(F.count(F.lit(1)).alias("rows"),
+                         F.count_distinct(*[F.col(c) for c in COPY_KEY]).alias("records")).first()
+        if counts["records"] >= k or counts["rows"] < wanted:
+            break
+        wanted *= 2
+    first = kept.orderBy(*keys).limit(k)
+    pos = F.row_number().over(Window.orderBy(*keys)).cast("long")
+    return first.select(pos.alias("pos"), "number", "text")
 
 
 def min_record(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,26 +120,27 @@ def approx_range_boundaries(spark: SparkSession, folder: str, shards: int = SHAR
                             sample_rows: int = APPROX_SAMPLE_ROWS, seed: int = APPROX_SEED) -> DataFrame:
     """Estimated upper records of ``shards`` equal-count slices, from a key-hashed sample.
 
-    The sample keeps each record with probability ``sample_rows / n``, so its
-    size stays near ``sample_rows`` whatever n is; the s-th bound is the
-    sample record at rank ceil(s * m / shards). The last bound is the exact
-    maximum.
+    Each record is kept with probability about ``sample_rows / n`` by a hash of
+    its (file_id, line_no), so copies of a segment are kept or dropped
+    together and only the sample needs copy removal; no exchange touches the
+    full data. The s-th bound is the sample record at rank ceil(s * m / shards)
+    of the m sampled records; the last bound is the exact maximum.
     """
     from lineorder.plans.common import uniform01
 
     t = Tables(spark, folder)
-    recs = unique_records(t, UNSORTED)
-    n = recs.agg(F.count(F.lit(1)).alias("n"))
+    rows = record_rows(t, UNSORTED)
+    n = rows.agg(F.count(F.lit(1)).alias("n"))
     fraction = F.least(F.lit(1.0), F.lit(float(sample_rows)) / n.scalar())
-    sample = recs.where(uniform01(seed, "file_id", "line_no") < fraction)
-    ranked = with_positions(sample, order_by=ORDER, tie_break=COPY_KEY, total_col="_m")
+    sample = rows.where(uniform01(seed, "file_id", "line_no") < fraction)
+    ranked = with_positions(sample, order_by=ORDER, distinct_on=COPY_KEY, total_col="_m")
     target = F.ceil(F.col("pos") * shards / F.col("_m"))
     # The rank-ceil(s*m/shards) record is the last one whose pos maps to shard s.
     picks = (ranked.withColumn("shard", target.cast("int"))
              .groupBy("shard").agg(F.max_by(F.struct("number", "text"), "pos").alias("b"))
              .where(F.col("shard") < shards)
              .select("shard", F.col("b.number").alias("upper_number"), F.col("b.text").alias("upper_text")))
-    top = recs.agg(F.max(L.record_key()).alias("m")).where(F.col("m").isNotNull()).select(
+    top = rows.agg(F.max(L.record_key()).alias("m")).where(F.col("m").isNotNull()).select(
         F.lit(shards).alias("shard"), F.col("m.number").alias("upper_number"), F.col("m.text").alias("upper_text"))
     return picks.unionByName(top)
 
