@@ -247,3 +247,40 @@ def restart_sort_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     restartable_sort(spark, folder, os.path.join(work, "work"), output, stop_after_runs=True)
     restartable_sort(spark, folder, os.path.join(work, "work"), output)
     return durable(read_sorted_output(spark, output))
+
+
+def export_sorted(spark: SparkSession, folder: str, dst: str, single_file: bool = False) -> None:
+    """Write all unsorted records, in sort order, as canonical CR LF lines under ``dst``.
+
+    Part files in name order are the sorted lines (one file with
+    ``single_file``). A null field or a CR in a text fails the job, and
+    ``dst`` may not be a folder the records are read from.
+    """
+    from lineorder.plans.common import UNSORTED, record_rows
+    from lineorder.sources.textfiles import sort_records, write_records
+
+    recs = record_rows(Tables(spark, folder), UNSORTED)
+    keys = ["file_id", "line_no"]
+    ordered = sort_records(recs.dropDuplicates(keys), tie_break=tuple(keys))
+    write_records(ordered.select("number", "text"), dst, single_file)
+
+
+def write_byte_shards(spark: SparkSession, folder: str, dst: str, shard_bytes: int = 64 * 1024 * 1024) -> DataFrame:
+    """Write the sorted output as consecutive shards of about ``shard_bytes``: ``dst/shard=<n>/``.
+
+    A line goes to shard floor(start_offset / shard_bytes) + 1. The range
+    exchange on the shard number keeps every shard in one task, so each
+    shard folder holds one file, and shard numbers give the order. Returns
+    the per-shard report (rows, bytes, first and last position).
+    """
+    from lineorder.plans.sorting import sorted_lines
+
+    lines = sorted_lines(Tables(spark, folder)).withColumn(
+        "shard", (F.floor(F.col("start_offset") / shard_bytes) + 1).cast("long"))
+    lines = durable(lines)
+    n_shards = int(lines.agg(F.coalesce(F.max("shard"), F.lit(1))).first()[0])
+    (lines.repartitionByRange(max(1, n_shards), "shard").sortWithinPartitions("shard", "pos")
+     .select("shard", L.canonical_line(F.col("number"), F.col("text")).alias("value"))
+     .write.mode("overwrite").option("lineSep", L.CRLF).partitionBy("shard").text(dst))
+    return lines.groupBy("shard").agg(F.count(F.lit(1)).alias("rows"), F.sum("byte_length").alias("bytes"),
+                                      F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"))

@@ -41,3 +41,24 @@ def test_generated_files_match_report(spark, small, tmp_path):
     assert folders
     total = sum(os.path.getsize(p) for f in folders for p in glob.glob(os.path.join(f, "part-*")))
     assert total <= sum(r.bytes for r in report.values())
+
+
+def test_export_and_byte_shards(spark, small, tmp_path):
+    from lineorder.plans import sorting
+
+    records_sorted = sorting.export_sorted_lines(spark, small).orderBy("pos").collect()
+    expected = b"".join(r.line.encode("ascii") + b"\r\n" for r in records_sorted)
+    out = str(tmp_path / "export")
+    jobs.export_sorted(spark, small, out)
+    got = b"".join(open(p, "rb").read() for p in sorted(glob.glob(os.path.join(out, "part-*"))))
+    assert got == expected
+    shards = str(tmp_path / "shards")
+    report = jobs.write_byte_shards(spark, small, shards, shard_bytes=4096).orderBy("shard").collect()
+    joined = b""
+    for r in report:
+        files = glob.glob(os.path.join(shards, f"shard={r.shard}", "part-*"))
+        assert len(files) == 1
+        data = open(files[0], "rb").read()
+        assert len(data) == r.bytes
+        joined += data
+    assert joined == expected
