@@ -35,14 +35,15 @@ PATH_OUTPUTS = "outputs"
 GENERATED = "generated"
 
 
-def _write_sorted_lines(df: DataFrame, key: str, target: str) -> None:
-    """Write (key, number, text, tie-break...) as CR LF lines, one folder per key, in sort order."""
+def _write_sorted_lines(df: DataFrame, key: str | list[str], target: str) -> None:
+    """Write (keys, number, text, line_no) as CR LF lines, one folder per key value, in sort order."""
+    keys = [key] if isinstance(key, str) else list(key)
     n = partitions_for(df)
-    ordered = (df.repartitionByRange(n, key, "text", "number", "line_no")
-               .sortWithinPartitions(key, "text", "number", "line_no"))
-    out = ordered.select(key, L.canonical_line(F.col("number"), F.col("text")).alias("value"))
+    ordered = (df.repartitionByRange(n, *keys, "text", "number", "line_no")
+               .sortWithinPartitions(*keys, "text", "number", "line_no"))
+    out = ordered.select(*keys, L.canonical_line(F.col("number"), F.col("text")).alias("value"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("lineSep", L.CRLF).partitionBy(key).text(target))
+     .option("lineSep", L.CRLF).partitionBy(*keys).text(target))
 
 
 def write_sort_outputs(spark: SparkSession, folder: str, store: str) -> DataFrame:
@@ -284,3 +285,36 @@ def write_byte_shards(spark: SparkSession, folder: str, dst: str, shard_bytes: i
      .write.mode("overwrite").option("lineSep", L.CRLF).partitionBy("shard").text(dst))
     return lines.groupBy("shard").agg(F.count(F.lit(1)).alias("rows"), F.sum("byte_length").alias("bytes"),
                                       F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"))
+
+
+def write_sorted_files(spark: SparkSession, folder: str, dst: str) -> DataFrame:
+    """Sort each unsorted file without bad lines into ``dst/file_id=<id>/``; returns the files that failed."""
+    from lineorder.operators.parse import files_with_bad_lines
+    from lineorder.plans.common import UNSORTED, record_rows
+    from lineorder.plans.sizing import attach_small
+    from lineorder.plans.sorting import sort_failures
+
+    t = Tables(spark, folder)
+    bad = files_with_bad_lines(t.parsed).select("file_id")
+    recs = attach_small(record_rows(t, UNSORTED), bad, ["file_id"], "left_anti", row_bound=t.file_count)
+    _write_sorted_lines(recs.dropDuplicates(["file_id", "line_no"]), "file_id", dst)
+    return sort_failures(spark, folder)
+
+
+def write_sorted_runs(spark: SparkSession, folder: str, dst: str) -> None:
+    """Store each byte-sized run of each valid sort request as ``dst/request_id=<id>/run=<n>/``."""
+    runs = Q.request_runs(Tables(spark, folder))
+    _write_sorted_lines(runs.select("request_id", "run", "line_no", "number", "text"), ["request_id", "run"], dst)
+
+
+def write_merged_batches(spark: SparkSession, folder: str, dst: str) -> None:
+    """Merge the sorted runs of each batch into one ordered output ``dst/batch_id=<id>/``."""
+    from lineorder.plans.common import SORTED, record_rows
+    from lineorder.plans.sizing import attach_small
+
+    t = Tables(spark, folder)
+    batches = t.line_files.where((F.col("role") == SORTED) & F.col("batch_id").isNotNull()) \
+        .select("file_id", "batch_id")
+    recs = attach_small(record_rows(t), batches, ["file_id"], row_bound=t.file_count) \
+        .dropDuplicates(["file_id", "line_no"])
+    _write_sorted_lines(recs.select("batch_id", "line_no", "number", "text"), "batch_id", dst)

@@ -62,3 +62,36 @@ def test_export_and_byte_shards(spark, small, tmp_path):
         assert len(data) == r.bytes
         joined += data
     assert joined == expected
+
+
+def _folder_records(spark, root, key):
+    from lineorder.plans.jobs import read_written_lines
+
+    lines = read_written_lines(spark, root, key).where("outcome = 'record'")
+    return lines
+
+
+def test_per_file_runs_and_batches_are_sorted(spark, small, tmp_path):
+    from lineorder.plans import requests, sorting
+    from lineorder.sources.textfiles import line_order_checks
+
+    failed = jobs.write_sorted_files(spark, small, str(tmp_path / "files")).collect()
+    expected = sorting.sort_each_file(spark, small).groupBy("file_id").count().collect()
+    lines = _folder_records(spark, str(tmp_path / "files"), "file_id")
+    checks = {r.file_id: r for r in line_order_checks(lines, group="file_id").collect()}
+    assert {r.file_id: r["count"] for r in expected} == {k: v.records for k, v in checks.items()}
+    assert all(v.inversions == 0 for v in checks.values())
+    assert not ({r.file_id for r in failed} & set(checks))
+
+    jobs.write_sorted_runs(spark, small, str(tmp_path / "runs"))
+    runs = _folder_records(spark, str(tmp_path / "runs"), "request_id").withColumn(
+        "run_key", F.regexp_extract("file_path", r"(request_id=[^/]+/run=[^/]+)", 1))
+    run_checks = line_order_checks(runs, group="run_key").collect()
+    assert sum(r.records for r in run_checks) == requests.sorted_runs(spark, small).count()
+    assert all(r.inversions == 0 for r in run_checks)
+
+    jobs.write_merged_batches(spark, small, str(tmp_path / "batches"))
+    merged = _folder_records(spark, str(tmp_path / "batches"), "batch_id")
+    batch_checks = line_order_checks(merged, group="batch_id").collect()
+    assert sum(r.records for r in batch_checks) == sorting.merge_sorted(spark, small).count()
+    assert all(r.inversions == 0 for r in batch_checks)
