@@ -16,7 +16,7 @@ from lineorder.functions import lines as L
 from lineorder.operators.parse import files_with_bad_lines
 from lineorder.operators.positions import with_positions
 from lineorder.operators.sequence import in_line_order
-from lineorder.plans.common import SORTED, UNSORTED, keep_role, record_rows, unique_records
+from lineorder.plans.common import SORTED, UNSORTED, keep_role, record_rows
 from lineorder.plans.sizing import attach_small, durable
 from lineorder.sources.tables import Tables
 
