@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineorder.functions import lines as L
@@ -266,6 +266,55 @@ def export_sorted(spark: SparkSession, folder: str, dst: str, single_file: bool
     write_records(ordered.select("number", "text"), dst, single_file)
 
 
+def parts_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """One row per part file of a sorted CR LF output under ``path``, to audit it without a re-sort.
+
+    Per part: its index, lines, bytes, bad lines, the first and last record
+    with their place in the file, and the ties and inversions between
+    neighbouring records inside the part. ``ordered`` holds when the part
+    has no bad line and no inversion, and its first record is not before the
+    last record of the part before it. The files are read twice (counts, and
+    neighbour checks per split); the part-to-part check runs on the manifest
+    itself, one row per part.
+    """
+    from lineorder.sources.textfiles import read_lines
+
+    lines = parse_segments(read_lines(spark, path).withColumn("line_no", F.lit(0).cast("long")))
+    record = F.col("outcome") == L.RECORD
+    at = F.when(record, F.struct("block_start", "row_in_block"))
+    parts = lines.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.octet_length("data")).cast("long").alias("bytes"),
+        F.count_if(~record).alias("bad_lines"),
+        F.min_by(F.struct("number", "text"), at).alias("_first"),
+        F.max_by(F.struct("number", "text"), at).alias("_last"))
+    checks = line_order_checks(
+        lines.where(record).select(F.col("file_path").alias("part_file"), "file_path", "block_start",
+                                   "row_in_block", "number", "text"), group="part_file")
+    index = F.regexp_extract(F.element_at(F.split("file_path", "/"), -1), r"part-(\d+)", 1).try_cast("long")
+    zero = F.lit(0).cast("long")
+    joined = (parts.join(checks.withColumnRenamed("part_file", "file_path").drop("records"), "file_path", "left")
+              .withColumn("part", index)
+              .withColumn("ties", F.coalesce("ties", zero)).withColumn("inversions", F.coalesce("inversions", zero)))
+    # The previous part's last record; the window holds one row per part file.
+    before = F.lag(F.struct(F.col("_last.text"), F.col("_last.number"))).over(
+        Window.orderBy("part", "file_path"))
+    first = F.struct(F.col("_first.text"), F.col("_first.number"))
+    starts_after = F.coalesce(F.col("_before") <= first, F.lit(True))
+    return (joined.withColumn("_before", before)
+            .select("part", "file_path", "lines", "bytes", "bad_lines",
+                    F.col("_first.number").alias("first_number"), F.col("_first.text").alias("first_text"),
+                    F.col("_last.number").alias("last_number"), F.col("_last.text").alias("last_text"),
+                    "ties", "inversions",
+                    ((F.col("bad_lines") == 0) & (F.col("inversions") == 0) & starts_after).alias("ordered")))
+
+
+def export_parts_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the sorted records into a fresh folder under the checkpoint folder and list its parts."""
+    dst = os.path.join(checkpoint_folder(spark), f"export-{uuid.uuid4().hex}")
+    export_sorted(spark, folder, dst)
+    return durable(parts_manifest(spark, dst))
+
+
 def write_byte_shards(spark: SparkSession, folder: str, dst: str, shard_bytes: int = 64 * 1024 * 1024) -> DataFrame:
     """Write the sorted output as consecutive shards of about ``shard_bytes``: ``dst/shard=<n>/``.
 

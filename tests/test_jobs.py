@@ -95,3 +95,50 @@ def test_per_file_runs_and_batches_are_sorted(spark, small, tmp_path):
     batch_checks = line_order_checks(merged, group="batch_id").collect()
     assert sum(r.records for r in batch_checks) == sorting.merge_sorted(spark, small).count()
     assert all(r.inversions == 0 for r in batch_checks)
+
+
+def _parts_by_hand(folder):
+    """Per part file, read with plain Python: lines, bytes, bad lines and the (number, text) records."""
+    out = {}
+    for path in sorted(glob.glob(os.path.join(folder, "part-*"))):
+        data = open(path, "rb").read()
+        lines = data.split(b"\r\n")[:-1]
+        recs = []
+        for line in lines:
+            number, sep, text = line.partition(b". ")
+            if sep and number.lstrip(b"-").isdigit():
+                recs.append((int(number), text.decode("latin-1")))
+        out[os.path.basename(path)] = (len(lines), len(data), len(lines) - len(recs), recs)
+    return out
+
+
+def test_parts_manifest_matches_the_files(spark, small, tmp_path):
+    dst = str(tmp_path / "export")
+    jobs.export_sorted(spark, small, dst)
+    want = _parts_by_hand(dst)
+    got = {os.path.basename(r.file_path): r for r in jobs.parts_manifest(spark, dst).collect()}
+    assert set(got) == set(want)
+    for name, (lines, size, bad, recs) in want.items():
+        r = got[name]
+        assert (r.lines, r.bytes, r.bad_lines) == (lines, size, bad)
+        assert (r.first_number, r.first_text) == recs[0] and (r.last_number, r.last_text) == recs[-1]
+        assert r.ordered and r.inversions == 0
+    assert sum(r.lines for r in got.values()) == records.parse_lines(spark, small).where(
+        "outcome = 'record'").join(spark.read.parquet(os.path.join(small, "line_files.parquet"))
+                                   .where("role = 'unsorted'"), "file_id", "left_semi") \
+        .dropDuplicates(["file_id", "line_no"]).count()
+
+
+def test_parts_manifest_flags_disorder(spark, tmp_path):
+    folder = tmp_path / "parts"
+    folder.mkdir()
+    # Made-up parts: the second starts before the first ends, the third holds a line without a separator.
+    (folder / "part-00000-a.txt").write_bytes(b"1. b\r\n2. c\r\n")
+    (folder / "part-00001-a.txt").write_bytes(b"3. a\r\n4. d\r\n")
+    (folder / "part-00002-a.txt").write_bytes(b"5. e\r\nno separator\r\n")
+    (folder / "part-00003-a.txt").write_bytes(b"7. f\r\n6. f\r\n")
+    got = {r.part: r for r in jobs.parts_manifest(spark, str(folder)).collect()}
+    assert [got[i].ordered for i in range(4)] == [True, False, False, False]
+    assert (got[1].first_number, got[1].first_text, got[1].last_text) == (3, "a", "d")
+    assert got[2].bad_lines == 1 and got[2].lines == 2 and got[2].bytes == 20
+    assert got[3].inversions == 1 and got[3].ties == 0
