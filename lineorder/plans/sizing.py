@@ -61,11 +61,6 @@ def attach_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "in
     return big.join(small, on, how)
 
 
-def row_count_bound(df: DataFrame) -> int:
-    """Exact row count of a small dimension table (one cheap job), used as a bound."""
-    return df.count()
-
-
 def checkpoint_folder(spark) -> str:
     """The shared folder for checkpoints and job scratch space.
 
@@ -75,16 +70,16 @@ def checkpoint_folder(spark) -> str:
     machine-local path would not survive the loss of that machine.
     """
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
         configured = tempfile.mkdtemp(prefix="lineorder-checkpoint-")
     sc.setCheckpointDir(configured)
-    return sc._jsc.sc().getCheckpointDir().get()
+    return sc.getCheckpointDir()
 
 
 def durable(df: DataFrame) -> DataFrame:
