@@ -35,12 +35,21 @@ PATH_OUTPUTS = "outputs"
 GENERATED = "generated"
 
 
-def _write_sorted_lines(df: DataFrame, key: str | list[str], target: str) -> None:
-    """Write (keys, number, text, line_no) as CR LF lines, one folder per key value, in sort order."""
+def _write_sorted_lines(df: DataFrame, key: str | list[str], target: str,
+                        tie_break: tuple[str, ...] = ("line_no",), drop_copies: bool = True) -> None:
+    """Write (keys, number, text, tie-break columns) as CR LF lines, one folder per key value, in sort order.
+
+    Rows equal in the keys, text, number and ``tie_break`` are copies. They fall
+    in one range partition, so ``drop_copies`` removes them there, with no
+    exchange of their own.
+    """
     keys = [key] if isinstance(key, str) else list(key)
+    order = [*keys, "text", "number", *tie_break]
     n = partitions_for(df)
-    ordered = (df.repartitionByRange(n, *keys, "text", "number", "line_no")
-               .sortWithinPartitions(*keys, "text", "number", "line_no"))
+    ranged = df.repartitionByRange(n, *order)
+    if drop_copies:
+        ranged = ranged.dropDuplicates(order)
+    ordered = ranged.sortWithinPartitions(*order)
     out = ordered.select(*keys, L.canonical_line(F.col("number"), F.col("text")).alias("value"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("lineSep", L.CRLF).partitionBy(*keys).text(target))
@@ -53,7 +62,8 @@ def write_sort_outputs(spark: SparkSession, folder: str, store: str) -> DataFram
     """
     t = Tables(spark, folder)
     ok = Q.ok_requests(t)
-    recs = Q.request_records(t, ok).dropDuplicates(["request_id", "line_no"])
+    # Copies of an input line are removed inside each write's range exchange.
+    recs = Q.request_records(t, ok)
     _write_sorted_lines(recs.select("request_id", "line_no", "number", "text"), "request_id",
                         os.path.join(store, REQUEST_OUTPUTS))
     winners = Q.resolve_output_targets(spark, folder)
@@ -346,14 +356,16 @@ def write_sorted_files(spark: SparkSession, folder: str, dst: str) -> DataFrame:
     t = Tables(spark, folder)
     bad = files_with_bad_lines(t.parsed).select("file_id")
     recs = attach_small(record_rows(t, UNSORTED), bad, ["file_id"], "left_anti", row_bound=t.file_count)
-    _write_sorted_lines(recs.dropDuplicates(["file_id", "line_no"]), "file_id", dst)
+    _write_sorted_lines(recs.select("file_id", "line_no", "number", "text"), "file_id", dst)
     return sort_failures(spark, folder)
 
 
 def write_sorted_runs(spark: SparkSession, folder: str, dst: str) -> None:
     """Store each byte-sized run of each valid sort request as ``dst/request_id=<id>/run=<n>/``."""
     runs = Q.request_runs(Tables(spark, folder))
-    _write_sorted_lines(runs.select("request_id", "run", "line_no", "number", "text"), ["request_id", "run"], dst)
+    # The runs hold each record once already.
+    _write_sorted_lines(runs.select("request_id", "run", "line_no", "number", "text"), ["request_id", "run"], dst,
+                        drop_copies=False)
 
 
 def write_merged_batches(spark: SparkSession, folder: str, dst: str) -> None:
@@ -364,6 +376,7 @@ def write_merged_batches(spark: SparkSession, folder: str, dst: str) -> None:
     t = Tables(spark, folder)
     batches = t.line_files.where((F.col("role") == SORTED) & F.col("batch_id").isNotNull()) \
         .select("file_id", "batch_id")
-    recs = attach_small(record_rows(t), batches, ["file_id"], row_bound=t.file_count) \
-        .dropDuplicates(["file_id", "line_no"])
-    _write_sorted_lines(recs.select("batch_id", "line_no", "number", "text"), "batch_id", dst)
+    recs = attach_small(record_rows(t), batches, ["file_id"], row_bound=t.file_count)
+    # Files of one batch share line numbers, so a line is told apart by (file_id, line_no).
+    _write_sorted_lines(recs.select("batch_id", "file_id", "line_no", "number", "text"), "batch_id", dst,
+                        tie_break=("file_id", "line_no"))
