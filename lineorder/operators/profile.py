@@ -84,10 +84,14 @@ def length_histogram(records: DataFrame, length_col: str | None = None) -> DataF
                           "records", F.col("bytes").cast("long"))
 
 
-def approx_distinct_texts(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact record count and a HyperLogLog++ estimate of distinct texts (relative std. error ``rsd``)."""
+def approx_distinct_texts(records: DataFrame, rsd: float = 0.01, text_col: str = "text") -> DataFrame:
+    """Exact record count and a HyperLogLog++ estimate of distinct texts (relative std. error ``rsd``).
+
+    ``text_col`` may hold the text or any 64-bit hash of it: equal texts give
+    equal values either way, so the estimate counts the same groups.
+    """
     return records.agg(F.count(F.lit(1)).alias("records"),
-                       F.approx_count_distinct("text", rsd).cast("long").alias("distinct_texts"))
+                       F.approx_count_distinct(text_col, rsd).cast("long").alias("distinct_texts"))
 
 
 def file_profile(records: DataFrame) -> DataFrame:

@@ -238,14 +238,14 @@ def text_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact record count and estimated distinct texts of the unsorted records.
 
-    Copies do not change the distinct texts, so the sketch reads the rows as
-    they are; only the exact count removes copies, over the key columns alone.
+    One scan: copies are removed over the key with a 64-bit hash of the text
+    in place of the text, so the exchange carries three longs per record; the
+    sketch then counts distinct hashes. Copies of a segment share its text, and
+    the smallest hash per key keeps the choice deterministic.
     """
-    t = Tables(spark, folder)
-    rows = record_rows(t, UNSORTED, cols=("text",))
-    exact = rows.select("file_id", "line_no").dropDuplicates().agg(F.count(F.lit(1)).alias("n"))
-    sketch = P.approx_distinct_texts(rows)
-    return sketch.select(exact.scalar().alias("records"), "distinct_texts")
+    rows = record_rows(Tables(spark, folder), UNSORTED, cols=("text",))
+    keyed = rows.groupBy("file_id", "line_no").agg(F.min(F.xxhash64("text")).alias("text_hash"))
+    return P.approx_distinct_texts(keyed, text_col="text_hash")
 
 
 def heavy_hitter_texts(spark: SparkSession, folder: str) -> DataFrame:
