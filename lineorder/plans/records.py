@@ -195,13 +195,18 @@ def limit_bytes(spark: SparkSession, folder: str, size: int = LIMIT_BYTES_SIZE)
 
 
 def pool_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """For every pool row, the records of all files whose text is that pool text."""
+    """For every pool row, the records of all files whose text is that pool text.
+
+    Each pool text stands for its smallest pool id on the small side, so the
+    copy-removal exchange and the count carry that id, not the text.
+    """
     t = Tables(spark, folder)
-    pool_texts = t.text_pool.select("text").distinct()
-    pool_rows = t.pool_count
-    hits = attach_small(record_rows(t, cols=("text",)), pool_texts, ["text"], "left_semi", row_bound=pool_rows)
-    counts = hits.dropDuplicates(["file_id", "line_no"]).groupBy("text").agg(F.count(F.lit(1)).alias("records"))
-    return (t.text_pool.select("pool_id", "text").join(counts, "text", "left")
+    pool = t.text_pool.select("pool_id", "text")
+    reps = pool.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("pool_id").alias("_rep"))
+    hits = attach_small(record_rows(t, cols=("text",)), reps, ["text"], "inner", row_bound=t.pool_count)
+    counts = (hits.select("file_id", "line_no", "_rep").dropDuplicates(["file_id", "line_no"])
+              .groupBy("_rep").agg(F.count(F.lit(1)).alias("records")))
+    return (pool.join(reps, "text", "left").join(counts, "_rep", "left")
             .select("pool_id", "text", F.coalesce("records", F.lit(0).cast("long")).alias("records")))
 
 
