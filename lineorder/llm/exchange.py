@@ -29,6 +29,7 @@ BLOCK_BYTES = 8 << 20
 #: Text bytes per group of keys, on average; a key stands for six bytes or more.
 GROUP_BYTES = 12 << 20
 
+ASKED = "group long, block long, keys binary, values binary"
 _CODEC = "zstd"
 
 
@@ -90,23 +91,24 @@ def in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([("__sum", "ascending")]).combine_chunks()
 
 
+def sent(q: Question, block: int, groups: int) -> pa.Table:
+    """A question as rows of packed keys, one for each group."""
+    of = group_of(q.keys, groups) if q.groups is None else q.groups
+    first = np.flatnonzero(np.diff(of.astype(np.int64), prepend=-1))
+    cuts = [*first.tolist(), len(of)]
+    spans = list(zip(cuts[:-1], cuts[1:], strict=True))
+    return pa.table({
+        "group": pa.array(of[first].astype(np.int64)),
+        "block": pa.array(np.full(len(first), block, np.int64)),
+        "keys": pa.array([pack(steps(q.keys[a:b])) for a, b in spans], pa.binary()),
+        "values": pa.array([pack(q.values[a:b]) for a, b in spans], pa.binary())})
+
+
 def ask(corpus: Corpus, question: Callable[[pa.Table], Question]) -> DataFrame:
-    """Rows (group, block, n, keys, values) of packed keys, a row for each block and group."""
+    """Rows (group, block, keys, values) of packed keys, one for each block and group."""
     groups = corpus.groups
-
-    def send(table: pa.Table) -> pa.Table:
-        q = question(in_order(table))
-        of = group_of(q.keys, groups) if q.groups is None else q.groups
-        first = np.flatnonzero(np.diff(of, prepend=of[:1] + np.asarray(1, of.dtype))) if len(of) else np.zeros(0, np.int64)
-        cuts = [*first.tolist(), len(of)]
-        spans = list(zip(cuts[:-1], cuts[1:], strict=True))
-        return pa.table({
-            "group": pa.array(of[first].astype(np.int64)),
-            "block": pa.array(np.full(len(first), table.column("block")[0].as_py(), np.int64)),
-            "keys": pa.array([pack(steps(q.keys[a:b])) for a, b in spans], pa.binary()),
-            "values": pa.array([pack(q.values[a:b]) for a, b in spans], pa.binary())})
-
-    return corpus.rows.groupBy("block").applyInArrow(send, "group long, block long, keys binary, values binary")
+    return corpus.rows.groupBy("block").applyInArrow(
+        lambda table: sent(question(in_order(table)), table.column("block")[0].as_py(), groups), ASKED)
 
 
 def gathered(table: pa.Table, dtype: type) -> tuple[np.ndarray, np.ndarray, list[int]]:

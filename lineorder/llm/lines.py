@@ -15,13 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lineorder.llm.exchange import Question, answer, ask, carried_schema, deal, distinct, finish, over_all, pack, steps, unpack
+from lineorder.llm.exchange import Question, answer, ask, carried_schema, deal, distinct, finish, over_all
+from lineorder.llm.filters import MARKS, is_marked, marks, places_of, seen_twice
 
 MIN_DOCS = 10
 #: Places in each filter. The filter that is sent to all tasks takes an eighth of this in bytes.
 PLACES = 1 << 26
-#: Filters are merged in parts of so many places.
-PART = 1 << 20
 WHITE = b" \t\n\x0b\x0c\r"
 VALUES = np.dtype([("docs", "<i8"), ("first", "<i8")])
 
@@ -35,11 +34,6 @@ def line_keys(text: bytes | None) -> tuple[list[bytes], np.ndarray]:
     return lines, np.fromiter((xxhash.xxh3_64_intdigest(b) or 1 if b else 0 for b in bare), np.uint64, len(lines))
 
 
-def _places(keys: np.ndarray) -> np.ndarray:
-    """Two places in the filters for each key."""
-    return np.stack([keys % np.uint64(PLACES), (keys >> np.uint64(32)) % np.uint64(PLACES)]).astype(np.int64)
-
-
 def _seen_again(docs: DataFrame, text: str) -> np.ndarray:
     """The filter of lines that more than one document may hold, as packed bits."""
 
@@ -47,32 +41,10 @@ def _seen_again(docs: DataFrame, text: str) -> np.ndarray:
         for batch in batches:
             keys = [np.unique(line_keys(t)[1]) for t in batch.column(0).cast(pa.binary()).to_pylist()]
             keys = np.concatenate([np.zeros(0, np.uint64), *keys])
-            at, n = np.unique(_places(keys[keys > 0]), return_counts=True)
-            part, first = np.unique(at // PART, return_index=True)
-            cuts = [*first.tolist(), len(at)]
-            spans = list(zip(cuts[:-1], cuts[1:], strict=True))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(part), pa.array([pack(steps((at[a:b] % PART).astype(np.uint64))) for a, b in spans], pa.binary()),
-                pa.array([pack((n[a:b] > 1).astype(np.uint8)) for a, b in spans], pa.binary())], names=["part", "places", "again"])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once: dict[int, np.ndarray] = {}
-        twice: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                seen, more = (f.setdefault(row["part"], np.zeros(PART, bool)) for f in (once, twice))
-                at = np.cumsum(unpack(row["places"], np.uint64)).astype(np.int64)
-                more[at] |= seen[at] | unpack(row["again"], np.uint8).astype(bool)
-                seen[at] = True
-        yield pa.RecordBatch.from_arrays([pa.array(list(twice), pa.int64()), pa.array([np.packbits(b).tobytes() for b in twice.values()], pa.binary())],
-                                         names=["part", "bits"])
-
-    filled = docs.select(text).mapInArrow(fill, "part long, places binary, again binary")
-    merged = filled.repartition(PLACES // PART, "part").mapInArrow(merge, "part long, bits binary")
-    bits = np.zeros((PLACES // PART, PART // 8), np.uint8)
-    for row in merged.collect():
-        bits[row.part] = np.frombuffer(row.bits, np.uint8)
-    return bits.ravel()
+            at, n = np.unique(places_of(keys[keys > 0], PLACES), return_counts=True)
+            yield marks(at, n > 1)
+
+    return seen_twice(docs.select(text).mapInArrow(fill, MARKS), PLACES)
 
 
 def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, keep_first: bool = False, doc_id: str = "doc_id", text: str = "text",
@@ -94,9 +66,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, keep_first: boo
         ids = table.column("doc_id").cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
         doc = np.repeat(np.arange(len(split)), [len(lines) for lines, _ in split])
         keys = np.concatenate([k for _, k in split])
-        bits, at = filled.value, _places(keys)
-        known = (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1
-        held = np.flatnonzero(known.all(axis=0) & (keys > 0))
+        held = np.flatnonzero(is_marked(filled.value, keys) & (keys > 0))
         order, new, place = distinct(keys[held])
         owner = doc[held][order]
         fresh = np.ones(len(held), np.int64)  # the first line of a document with this key

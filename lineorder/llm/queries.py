@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineorder.llm import decontamination, lines, mixing, quality, repeats, tokens
+from lineorder.llm import decontamination, language_model, lines, mixing, quality, repeats, substrings, tokens
 from lineorder.llm.near_duplicates import near_duplicate_groups
 
 
@@ -50,3 +50,15 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to: 85 % of four-word shingles in common."""
     return near_duplicate_groups(table(spark, folder, "documents"), shingle=4, percent=85)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of each document under a model that a seventh of them has no part in."""
+    docs = table(spark, folder, "documents")
+    return language_model.score_texts(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that stand in two places."""
+    kept = substrings.drop_repeated_strings(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
