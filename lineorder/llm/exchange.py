@@ -140,6 +140,7 @@ def answer(asked: DataFrame, decide: Callable[[np.ndarray, np.ndarray], np.ndarr
     """``decide(keys, values)`` gives a reply for each entry that a group's blocks have sent."""
 
     def meet(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("block", "ascending")])  # a group that is worked out again must decide alike
         keys, values, sizes = gathered(table, dtype)
         replies = np.split(decide(keys, values), np.cumsum(sizes)[:-1])
         return pa.table({"block": table.column("block"), "group": table.column("group"), "replies": pa.array([pack(r) for r in replies], pa.binary())})
