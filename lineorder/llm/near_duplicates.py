@@ -159,19 +159,22 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
     """
     rows = durable(_indexed(docs, doc_id, text, shingle, percent, frequent))
     may = rows.where("same is not null and doc_id is not null")
-    ids = may.groupBy("same", "n_shingles").agg(F.min("doc_id").alias("node"))
-    nodes = durable(may.join(ids, ["same", "n_shingles"]).where("doc_id = node").dropDuplicates(["node"]).select("node", "n_shingles", "keys", "entries"))
-    entries = nodes.select("node", F.explode("entries").alias("entry"))
-    first = entries.groupBy("entry").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
+    sets = durable(may.groupBy(F.col("same").alias("node")).agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
+    entries = may.select(F.col("same").alias("node"), F.explode("entries").alias("entry"))
+    first = entries.groupBy("entry").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     candidates = connected(entries.join(first, "entry").where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")))
-    grouped = durable(nodes.select("node", "n_shingles").join(candidates, "node").withColumnRenamed("root", "group"))
+    grouped = durable(sets.join(candidates, "node").withColumnRenamed("root", "group"))
 
     def compare(table: pa.Table) -> pa.Table:
         node = table.column("node").to_numpy()
         root = search_links([np.cumsum(unpack(k, np.uint64), dtype=np.uint64) for k in table.column("keys").to_pylist()], percent)
         return pa.table({"a": node, "b": node[root]})
 
-    links = nodes.select("node", "keys").join(_comparisons(grouped, percent), "node").groupBy("pair").applyInArrow(compare, "a long, b long")
-    roots = connected(links)
-    named = ids.join(roots, "node", "left").select("same", "n_shingles", F.coalesce("root", "node").alias("root"))
-    return rows.join(named, ["same", "n_shingles"], "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")).alias("component_id"))
+    compared = sets.select("node", "doc_id").join(_comparisons(grouped, percent), "node")  # each set by its first document
+    payload = may.select(F.col("same").alias("node"), "doc_id", "keys")
+    roots = connected(payload.join(compared, ["node", "doc_id"]).select("pair", "node", "keys").groupBy("pair").applyInArrow(compare, "a long, b long"))
+    named = sets.join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
+    smallest = named.groupBy("root").agg(F.min("doc_id").alias("smallest"))
+    named = named.join(smallest, "root").select(F.col("node").alias("same"), "smallest")
+    return rows.select("doc_id", "n_shingles", "same").join(named, "same", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id")).alias("component_id"))
