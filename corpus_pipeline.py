@@ -40,8 +40,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    others = tuple(c for c in docs.columns if c != "doc_id")
-    return find_contamination(docs, items, carry=others).where("n_hit = 0").select(docs.columns)
+    found = find_contamination(docs, items).where("n_hit > 0").select("doc_id").distinct()
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -39,12 +39,12 @@ def _each_run(items: str, length: int, take, kind: str) -> Column:
 
 
 def _fingerprints(rows: DataFrame, window: int, short: list[int]) -> DataFrame:
-    """Rows of the same columns but ``words``, with a fingerprint each: winnowed ones, and all grams of the short lengths."""
-    others = [c for c in rows.columns if c != "words"]
+    """Rows (the other columns, at, fingerprint): at 0 the value of ``own``, then winnowed grams and all grams of the short lengths."""
+    others = [c for c in rows.columns if c not in ("words", "own")]
     grams = rows.select("*", _each_run("words", GRAM, F.xxhash64, "bigint").alias("grams"))
     least = grams.select(*others, F.array_distinct(F.concat(
-        _each_run("grams", window - GRAM + 1, F.array_min, "bigint"), *(_each_run("words", k, F.xxhash64, "bigint") for k in short))).alias("least"))
-    return least.select(*others, F.explode_outer("least").alias("fingerprint"))
+        F.array("own"), _each_run("grams", window - GRAM + 1, F.array_min, "bigint"), *(_each_run("words", k, F.xxhash64, "bigint") for k in short))).alias("least"))
+    return least.select(*others, F.posexplode_outer("least").alias("at", "fingerprint"))
 
 
 def _windows(rows: DataFrame, lengths: list[int]) -> DataFrame:
@@ -60,26 +60,30 @@ def _windows(rows: DataFrame, lengths: list[int]) -> DataFrame:
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", item_id: str = "item_id",
-                       text: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
+                       text: str = "text") -> DataFrame:
     """Say how many words of each document lie in passages that a benchmark item holds too.
 
-    Returns a row for each row of ``docs``: doc_id, n_words, n_hit, item_ids (of the items with such
-    passages, in order as strings) and the columns in ``carry``. A passage has ``window`` words, or is
+    Returns a row for each row of ``docs``: doc_id, n_words, n_hit and item_ids (of the items with such
+    passages, in order as strings). A passage has ``window`` words, or is
     a whole item with fewer. Null and empty texts have no words. Rows with equal id and text get equal
     results; a null id is handled like any other. Other columns are ignored.
     """
     if window < GRAM:
         raise ValueError(f"window must have at least {GRAM} words")
-    source = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("__text"), F.xxhash64(docs[text]).alias("__sum"), *carry)
+    source = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("__text"), F.xxhash64(docs[text]).alias("__sum"))
     tests = durable(items.select(items[item_id].cast("string").alias("item_id"), plain_words(items[text]).alias("words")))
     size = F.size("words")
     short = sorted(r[0] for r in tests.where((size > 0) & (size < window)).select(size).distinct().collect())  # fewer than window values
-    marks = durable(_fingerprints(tests.select("words"), window, []).union(
-        tests.where(size.between(1, window - 1)).select(F.xxhash64("words"))).where("fingerprint is not null").distinct())
-    parsed = source.select("doc_id", "__sum", plain_words(F.col("__text")).alias("words"))
-
-    shared = attach_small(_fingerprints(parsed, window, short), marks, ["fingerprint"], "left_semi", row_bound=marks.count())
-    suspects = durable(shared.select(F.col("doc_id").alias("__id"), F.col("__sum").alias("__same")).distinct())
+    own = F.xxhash64("words").alias("own")
+    marks = durable(_fingerprints(tests.where(size >= window).select("words", own), window, []).where("at > 0").select("fingerprint").union(
+        tests.where(size.between(1, window - 1)).select(own)).distinct().withColumn("found", F.lit(True)))
+
+    # One scan gives a row for each document, at 0 under a key of its own, and one for each hit.
+    parsed = source.select("*", plain_words(F.col("__text")).alias("words")).select(
+        "doc_id", "__sum", "words", size.cast("long").alias("n_words"), F.xxhash64("doc_id", "__sum").alias("own"))
+    scanned = durable(attach_small(_fingerprints(parsed, window, short), marks, ["fingerprint"], "left", row_bound=marks.count())
+                      .where("at = 0 or found").select("doc_id", "__sum", "n_words", "at", "found"))
+    suspects = durable(scanned.where("found").select(F.col("doc_id").alias("__id"), F.col("__sum").alias("__same")).distinct())
     same = F.col("doc_id").eqNullSafe(F.col("__id")) & F.col("__sum").eqNullSafe(F.col("__same"))
     few = F.broadcast(suspects) if suspects.count() <= BROADCAST_ROWS else suspects
     whole = tests.where(size.between(1, window - 1)).select("item_id", F.array_join("words", " ").alias("passage"), size.alias("length"))
@@ -90,6 +94,5 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),
         F.size(F.array_distinct(F.flatten(F.collect_set(F.sequence(F.col("at"), F.col("at") + F.col("length") - 1))))).cast("long").alias("n_hit"))
     hits = hits.select(F.col("doc_id").alias("__id"), F.col("__sum").alias("__same"), "item_ids", "n_hit")
-    counted = source.select("doc_id", "__sum", F.size(plain_words(F.col("__text"))).cast("long").alias("n_words"), *carry)
-    return counted.join(hits, same, "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"), *carry)
+    return scanned.where("at = 0").join(hits, same, "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))

@@ -160,7 +160,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
     rows = durable(_indexed(docs, doc_id, text, shingle, percent, frequent))
     may = rows.where("same is not null and doc_id is not null")
     sets = durable(may.groupBy(F.col("same").alias("node")).agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
-    entries = may.select(F.col("same").alias("node"), F.explode("entries").alias("entry"))
+    entries = may.select(F.col("same").alias("node"), F.explode("entries").alias("entry")).distinct()
     first = entries.groupBy("entry").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     candidates = connected(entries.join(first, "entry").where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")))
     grouped = durable(sets.join(candidates, "node").withColumnRenamed("root", "group"))
