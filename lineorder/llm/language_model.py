@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineorder.llm.exchange import ASKED, BLOCK_BYTES, Question, answer, ask, carried_schema, deal, distinct, finish, gathered, over_all, sent
+from lineorder.llm.exchange import ASKED, Question, answer, ask, carried_schema, deal, distinct, finish, gathered, over_all, sent
 from lineorder.llm.filters import MARKS, is_marked, marks, places_of, seen_twice
 from lineorder.llm.textarrays import STEP, mix, pieces, words_of
 from lineorder.plans.sizing import durable
@@ -57,7 +57,7 @@ def _learn(docs: DataFrame, groups: int) -> tuple[int, int, np.ndarray]:
     """Tokens, distinct tokens and the filter of word pairs of all texts of ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "__text", BLOCK_BYTES):
+        for batch in pieces(batches, "__text"):
             tokens, before, _ = _tokens(batch.column("__text"))
             yield from sent(_tally(tokens), 0, groups).to_batches()
             yield from sent(_tally(_pairs(before, tokens)), 1, groups).to_batches()  # the block says what is counted
