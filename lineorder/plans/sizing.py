@@ -21,6 +21,8 @@ TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 INPUT_GROWTH = 4
 # Partition id must fit in the 31 upper bits of monotonically_increasing_id.
 MAX_PARTITIONS = 1 << 20
+# Spark's stand-in for the size of a relation without statistics.
+UNKNOWN_SIZE = (1 << 63) - 1
 # Largest small side, in rows, that is broadcast on the strength of a proven row bound.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -36,16 +38,18 @@ def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) ->
     """
     spark = df.sparkSession
     floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    try:
-        plan = df._jdf.queryExecution().optimizedPlan()
-        estimate = int(plan.stats().sizeInBytes().toString())
-        leaves = plan.collectLeaves()
-        inputs = sum(int(leaves.apply(i).stats().sizeInBytes().toString()) for i in range(leaves.size()))
-        size = min(estimate, INPUT_GROWTH * inputs) if inputs > 0 else estimate
-    except Exception:
-        return floor
-    wanted = math.ceil(size / max(1, target_bytes))
-    return max(1, min(MAX_PARTITIONS, max(floor, wanted)))
+    plan = df._jdf.queryExecution().optimizedPlan()
+    estimate = int(str(plan.stats().sizeInBytes()))
+    leaves = plan.collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    if max(sizes, default=0) >= UNKNOWN_SIZE:  # checkpointed rows have no statistics
+        return max(1, floor)
+    inputs = sum(sizes)
+    size = min(estimate, INPUT_GROWTH * inputs) if inputs > 0 else estimate
+    wanted = max(1, floor, math.ceil(size / max(1, target_bytes)))
+    if wanted > MAX_PARTITIONS:
+        raise ValueError(f"{wanted} partitions are more than row numbering allows ({MAX_PARTITIONS}); raise target_bytes")
+    return wanted
 
 
 def attach_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",

@@ -123,8 +123,8 @@ def approx_range_boundaries(spark: SparkSession, folder: str, shards: int = SHAR
     Each record is kept with probability about ``sample_rows / n`` by a hash of
     its (file_id, line_no), so copies of a segment are kept or dropped
     together and only the sample needs copy removal; no exchange touches the
-    full data. The s-th bound is the sample record at rank ceil(s * m / shards)
-    of the m sampled records; the last bound is the exact maximum.
+    full data. The s-th bound is the sample record at the rank nearest to s * m / shards
+    of the m sampled records, and at least 1; the last bound is the exact maximum.
     """
     from lineorder.plans.common import uniform01
 
@@ -134,12 +134,12 @@ def approx_range_boundaries(spark: SparkSession, folder: str, shards: int = SHAR
     fraction = F.least(F.lit(1.0), F.lit(float(sample_rows)) / n.scalar())
     sample = rows.where(uniform01(seed, "file_id", "line_no") < fraction)
     ranked = with_positions(sample, order_by=ORDER, distinct_on=COPY_KEY, total_col="_m")
-    target = F.ceil(F.col("pos") * shards / F.col("_m"))
-    # The rank-ceil(s*m/shards) record is the last one whose pos maps to shard s.
-    picks = (ranked.withColumn("shard", target.cast("int"))
-             .groupBy("shard").agg(F.max_by(F.struct("number", "text"), "pos").alias("b"))
-             .where(F.col("shard") < shards)
-             .select("shard", F.col("b.number").alias("upper_number"), F.col("b.text").alias("upper_text")))
+    # A record answers for the shards whose rank is nearest to its own: several in a small sample, none for most.
+    per_half = F.lit(float(shards)) / (2 * F.col("_m"))
+    lowest = F.when(F.col("pos") == 1, 1).otherwise(F.ceil((2 * F.col("pos") - 1) * per_half)).cast("int")
+    highest = F.least(F.lit(shards), F.ceil((2 * F.col("pos") + 1) * per_half)).cast("int") - 1
+    picks = (ranked.select("number", "text", lowest.alias("_lowest"), highest.alias("_highest")).where("_lowest <= _highest")
+             .select(F.explode(F.sequence("_lowest", "_highest")).alias("shard"), F.col("number").alias("upper_number"), F.col("text").alias("upper_text")))
     top = rows.agg(F.max(L.record_key()).alias("m")).where(F.col("m").isNotNull()).select(
         F.lit(shards).alias("shard"), F.col("m.number").alias("upper_number"), F.col("m.text").alias("upper_text"))
     return picks.unionByName(top)

@@ -69,3 +69,9 @@ def test_inject_duplicates(spark, folder, exact):
     assert all(r.text in pool for r in hits)
     n, p = len(rows), 0.05
     assert abs(len(hits) - n * p) <= 4 * math.sqrt(n * p * (1 - p))
+
+
+def test_every_shard_has_a_bound(spark, small):
+    from lineorder.plans.sorting import approx_range_boundaries
+
+    assert sorted(r.shard for r in approx_range_boundaries(spark, small, sample_rows=30).collect()) == list(range(1, 101))
