@@ -61,19 +61,24 @@ def read_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incomplete_tails(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file's last segment that lacks CR LF, its size, and whether it repeats an earlier line."""
+    """Each file's last segment that lacks CR LF, its size, and whether it repeats an earlier line.
+
+    A file with other line ends is a single segment, so a tail can be a whole
+    file: joins carry its length and SHA-256 in place of its bytes.
+    """
     t = Tables(spark, folder)
     segs = t.raw_lines.select("file_id", "line_no", "data")
     last = segs.groupBy("file_id").agg(F.max("line_no").alias("line_no"))
     crlf = F.lit(bytearray(b"\r\n"))
     tails = (attach_small(segs, last, ["file_id", "line_no"], "left_semi", row_bound=t.file_count)
              .where(~L.byte_chars(F.col("data")).endswith(L.CRLF))
-             .dropDuplicates(["file_id", "line_no"])
              .select("file_id", "line_no", F.octet_length("data").cast("long").alias("byte_length"),
-                     F.concat("data", crlf).alias("_whole")))
-    probe = tails.select("file_id", F.col("line_no").alias("_tail_no"), "_whole")
+                     F.sha2(F.concat("data", crlf), 256).alias("_whole"))
+             .dropDuplicates(["file_id", "line_no"]))
+    probe = tails.select("file_id", F.col("line_no").alias("_tail_no"), (F.col("byte_length") + 2).alias("_length"), "_whole")
     repeats = (attach_small(segs, probe, ["file_id"], row_bound=t.file_count)
-               .where((F.col("data") == F.col("_whole")) & (F.col("line_no") < F.col("_tail_no")))
+               .where((F.col("line_no") < F.col("_tail_no")) & (F.octet_length("data") == F.col("_length"))
+                      & (F.sha2("data", 256) == F.col("_whole")))
                .select("file_id").distinct().withColumn("_seen", F.lit(True)))
     return (attach_small(tails, repeats, ["file_id"], "left", row_bound=t.file_count)
             .select("file_id", "line_no", "byte_length",

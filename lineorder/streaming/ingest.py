@@ -1,18 +1,18 @@
 """Ingest arriving segments with Structured Streaming.
 
-Segments (``file_id, line_no, data, landed_at``) arrive in landing order from
-any streaming source; files are parsed segment by segment, since every rule
-of the line format is judged on a segment's own bytes. Repeated deliveries
-are exact copies, so they carry the same ``landed_at`` and are removed with
-``dropDuplicatesWithinWatermark``, whose state only lives for the watermark
-delay. Every sink is exactly-once through its checkpoint:
-
-* records and quarantined bad lines go to file sinks partitioned by file,
-  whose commit log lists only finished micro-batches;
-* per-file summaries are a streaming aggregation (state: one row per file)
-  rewritten each micro-batch;
-* per-file sorted records are recomputed in ``foreachBatch`` for the files a
-  micro-batch touched, replacing those files' partitions only.
+Segments (``file_id, line_no, data, landed_at``) come from any streaming source,
+in any order. Micro-batches only append: each parses its segments, since every
+rule of the line format is judged on a segment's own bytes, and adds them to
+tables through file sinks. A sink's checkpoint and commit log keep every arrived
+row exactly once over stops and restarts.
+
+A segment that is delivered again is one more row under the same key (file_id,
+line_no). Reading removes it, so results don't depend on when anything arrives,
+and no streaming state grows with the data:
+
+* :func:`current_records` and :func:`current_quarantine` hold each line once;
+* :func:`file_summary` counts per file over the distinct segments;
+* :func:`sorted_files` puts each file's records in sort order.
 """
 
 from __future__ import annotations
@@ -28,110 +28,76 @@ from lineorder.operators.parse import parse_segments
 from lineorder.operators.positions import with_positions
 
 SEGMENT_SCHEMA = "file_id BIGINT, line_no BIGINT, data BINARY, landed_at TIMESTAMP"
-# Copies of a segment share its landed_at; this delay bounds how long their keys are kept.
-DUPLICATE_WATERMARK = "1 hour"
 
 RECORDS = "records"
 QUARANTINE = "quarantine"
-SUMMARY = "summary"
-SORTED = "sorted"
-_BATCH_RECORDS = "line_no BIGINT, number BIGINT, text STRING, file_id BIGINT, batch_id BIGINT"
+SEGMENTS = "segments"
+# Columns of the tables that the sinks append to.
+TABLES = {
+    RECORDS: "file_id BIGINT, line_no BIGINT, number BIGINT, text STRING",
+    QUARANTINE: "file_id BIGINT, line_no BIGINT, outcome STRING, data BINARY",
+    SEGMENTS: "file_id BIGINT, line_no BIGINT, outcome STRING, segment_bytes BIGINT, landed_at TIMESTAMP",
+}
 
 
 def read_landing(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream Parquet drops of segments from a landing folder, oldest first."""
+    """Stream Parquet drops of segments from a landing folder and its subfolders, oldest first."""
     return (spark.readStream.schema(SEGMENT_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", "true")
             .parquet(landing))
 
 
-def distinct_parsed(segments: DataFrame, watermark: str = DUPLICATE_WATERMARK) -> DataFrame:
-    """Parsed segments with repeated deliveries dropped."""
-    unique = (segments.withWatermark("landed_at", watermark)
-              .dropDuplicatesWithinWatermark(["file_id", "line_no"]))
-    return parse_segments(unique)
-
-
-def start_ingest(segments: DataFrame, store: str, checkpoints: str,
+def start_ingest(segments: DataFrame, store: str, checkpoints: str, tables: tuple[str, ...] = tuple(TABLES),
                  available_now: bool = True) -> list[StreamingQuery]:
-    """Start the record and quarantine sinks; returns both queries."""
-    parsed = distinct_parsed(segments)
-    records = parsed.where(F.col("outcome") == L.RECORD).select(
-        "file_id", "line_no", "number", "text", "landed_at")
-    bad = parsed.where(F.col("outcome").isin(*L.BAD_OUTCOMES)).select(
-        "file_id", "line_no", "outcome", "data", "landed_at")
+    """Start a sink for each of ``tables`` under ``store``; returns their queries."""
+    parsed = parse_segments(segments)
+    rows = {
+        RECORDS: parsed.where(F.col("outcome") == L.RECORD).select("file_id", "line_no", "number", "text"),
+        QUARANTINE: parsed.where(F.col("outcome").isin(*L.BAD_OUTCOMES)).select("file_id", "line_no", "outcome", "data"),
+        SEGMENTS: parsed.select("file_id", "line_no", "outcome", F.col("segment_bytes").cast("long"), "landed_at"),
+    }
     queries = []
-    for name, frame in ((RECORDS, records), (QUARANTINE, bad)):
-        writer = (frame.writeStream.format("parquet").partitionBy("file_id")
-                  .option("checkpointLocation", os.path.join(checkpoints, name)))
+    for name in tables:
+        writer = rows[name].writeStream.format("parquet").option("checkpointLocation", os.path.join(checkpoints, name))
         writer = writer.trigger(availableNow=True) if available_now else writer
         queries.append(writer.start(os.path.join(store, name)))
     return queries
 
 
-def file_summary(segments: DataFrame) -> DataFrame:
-    """Running per-file counts over distinct segments (a streaming aggregation)."""
-    parsed = distinct_parsed(segments)
-    return parsed.groupBy("file_id").agg(
+def _arrived(spark: SparkSession, store: str, name: str) -> DataFrame:
+    return spark.read.schema(TABLES[name]).parquet(os.path.join(store, name))
+
+
+def current_records(spark: SparkSession, store: str) -> DataFrame:
+    """Every record that has arrived, once: file_id, line_no, number, text."""
+    return _arrived(spark, store, RECORDS).dropDuplicates(["file_id", "line_no"])
+
+
+def current_quarantine(spark: SparkSession, store: str) -> DataFrame:
+    """Every bad line that has arrived, once: file_id, line_no, outcome, data."""
+    return _arrived(spark, store, QUARANTINE).dropDuplicates(["file_id", "line_no"])
+
+
+def file_summary(spark: SparkSession, store: str) -> DataFrame:
+    """Per-file counts over the distinct segments so far, and when the last row of the file landed."""
+    segments = _arrived(spark, store, SEGMENTS).groupBy("file_id", "line_no").agg(
+        F.min("outcome").alias("outcome"), F.min("segment_bytes").alias("segment_bytes"), F.max("landed_at").alias("landed_at"))
+    return segments.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("segments"),
         F.count_if(F.col("outcome") == L.RECORD).alias("records"),
         F.count_if(F.col("outcome").isin(*L.BAD_OUTCOMES)).alias("bad_lines"),
         F.bool_or(F.col("outcome") == L.INCOMPLETE_TAIL).alias("tail"),
-        F.sum("segment_bytes").cast("long").alias("bytes"),
+        F.sum("segment_bytes").alias("bytes"),
         F.max("landed_at").alias("last_landed_at"),
     )
 
 
-def start_file_summary(segments: DataFrame, store: str, checkpoints: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Keep ``<store>/summary`` equal to the current per-file summary."""
-    target = os.path.join(store, SUMMARY)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the whole (one row per file) table each time.
-        batch.write.mode("overwrite").parquet(target)
-
-    writer = (file_summary(segments).writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", os.path.join(checkpoints, SUMMARY)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def start_sorted_files(segments: DataFrame, unsorted_files: DataFrame, store: str, checkpoints: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Keep ``<store>/sorted`` holding each unsorted file's records in sort order with ``pos``.
+def sorted_files(spark: SparkSession, store: str, files: DataFrame) -> DataFrame:
+    """The records so far of the files in ``files`` (file_id), in sort order: file_id, pos, number, text.
 
-    Each micro-batch appends its records under its own batch folder (so a
-    retried batch rewrites the same files), then re-sorts only the files it
-    touched and replaces their partitions of the sorted table.
+    Positions are worked out on reading: a late record moves all that follow it, so storing them would
+    mean writing a file anew for every batch that touches it.
     """
-    records_root = os.path.join(store, RECORDS)
-    sorted_root = os.path.join(store, SORTED)
-    parsed = distinct_parsed(segments)
-    records = parsed.where(F.col("outcome") == L.RECORD).join(unsorted_files, "file_id", "left_semi") \
-        .select("file_id", "line_no", "number", "text")
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id", "batch_id").parquet(records_root))
-        touched = batch.select("file_id").distinct()
-        current = batch.sparkSession.read.schema(_BATCH_RECORDS).parquet(records_root) \
-            .join(touched, "file_id", "left_semi") \
-            .dropDuplicates(["file_id", "line_no"])
-        ranked = with_positions(current, order_by=["text", "number"], within=["file_id"],
-                                tie_break=["line_no"])
-        (ranked.select("file_id", "pos", "number", "text")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id").parquet(sorted_root))
-
-    writer = (records.writeStream.foreachBatch(refresh)
-              .option("checkpointLocation", os.path.join(checkpoints, SORTED)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def read_table(spark: SparkSession, store: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(store, name))
+    records = current_records(spark, store).join(files, "file_id", "left_semi")
+    return with_positions(records, order_by=["text", "number"], within=["file_id"], tie_break=["line_no"]) \
+        .select("file_id", "pos", "number", "text")
