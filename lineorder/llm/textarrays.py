@@ -72,11 +72,15 @@ def pieces(batches: Iterable[pa.RecordBatch], text: str, limit: int = PIECE_BYTE
 
 @cache
 def keep_freed_memory() -> None:
-    """Have this process keep freed arrays for the next ones; faulting in new pages costs more than hashing."""
+    """Have this process keep some freed memory for its next arrays; faulting in new pages costs more than hashing.
+
+    Workers outlive their tasks, so what they keep is bounded: it is missing to whatever runs next.
+    """
     libc = ctypes.CDLL(None)
     if hasattr(libc, "mallopt"):
         libc.mallopt(-3, 32 << 20)  # M_MMAP_THRESHOLD
-        libc.mallopt(-1, (1 << 31) - 1)  # M_TRIM_THRESHOLD
+        libc.mallopt(-1, 128 << 20)  # M_TRIM_THRESHOLD: more than this is given back,
+        libc.mallopt(-2, 64 << 20)  # M_TOP_PAD: but for this
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
