@@ -1,14 +1,14 @@
 """Jobs that write files: sort-request outputs, their verification, generated files.
 
-Outputs live in a store folder as partitioned text datasets:
+Outputs live in a store folder as versioned file tables (``sources/versions``):
 
-* ``<store>/requests/request_id=<id>/part-*``: each ok request's own sorted
-  output, kept so it can be verified;
-* ``<store>/outputs/output_path=<path>/part-*``: what each output path holds
-  once all requests have run (the last submitted ok request wins).
+* ``<store>/requests``, by request_id: each ok request's own sorted output,
+  kept so it can be verified;
+* ``<store>/outputs``, by output_path: what each output path holds once all
+  requests have run (the last submitted ok request wins).
 
-Both are written with dynamic partition overwrite, so writing a path again
-replaces exactly that path's files, and a failed request writes nothing.
+Writing a key again replaces all of its lines, also when nothing is left of
+them. A failed request leaves its output path as it was.
 Rows are range-partitioned on (key, text, number) and sorted inside each task,
 so within a partition folder the part files in name order are the sorted lines.
 """
@@ -28,17 +28,19 @@ from lineorder.plans.generation import GENERATOR_SEED, request_plan
 from lineorder.operators.generate import generate_records
 from lineorder.plans.sizing import checkpoint_folder, durable, partitions_for
 from lineorder.sources.tables import Tables
-from lineorder.sources.textfiles import line_order_checks
+from lineorder.sources.textfiles import line_order_checks, restore_line_ends, scan_columns
+from lineorder.sources.versions import hadoop_path, is_committed, read_current, write_version
 
 REQUEST_OUTPUTS = "requests"
 PATH_OUTPUTS = "outputs"
 GENERATED = "generated"
 
 
-def _write_sorted_lines(df: DataFrame, key: str | list[str], target: str,
+def _write_sorted_lines(df: DataFrame, settled: DataFrame, key: str | list[str], target: str,
                         tie_break: tuple[str, ...] = ("line_no",), drop_copies: bool = True) -> None:
     """Write (keys, number, text, tie-break columns) as CR LF lines, one folder per key value, in sort order.
 
+    The new lines replace those of every key in ``settled``.
     Rows equal in the keys, text, number and ``tie_break`` are copies. They fall
     in one range partition, so ``drop_copies`` removes them there, with no
     exchange of their own.
@@ -51,8 +53,7 @@ def _write_sorted_lines(df: DataFrame, key: str | list[str], target: str,
         ranged = ranged.dropDuplicates(order)
     ordered = ranged.sortWithinPartitions(*order)
     out = ordered.select(*keys, L.canonical_line(F.col("number"), F.col("text")).alias("value"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("lineSep", L.CRLF).partitionBy(*keys).text(target))
+    write_version(out, settled, target, keys, "text", lineSep=L.CRLF)
 
 
 def write_sort_outputs(spark: SparkSession, folder: str, store: str) -> DataFrame:
@@ -64,35 +65,31 @@ def write_sort_outputs(spark: SparkSession, folder: str, store: str) -> DataFram
     ok = Q.ok_requests(t)
     # Copies of an input line are removed inside each write's range exchange.
     recs = Q.request_records(t, ok)
-    _write_sorted_lines(recs.select("request_id", "line_no", "number", "text"), "request_id",
-                        os.path.join(store, REQUEST_OUTPUTS))
+    _write_sorted_lines(recs.select("request_id", "line_no", "number", "text"),
+                        t.sort_requests.select("request_id"), "request_id", os.path.join(store, REQUEST_OUTPUTS))
     winners = Q.resolve_output_targets(spark, folder)
     published = recs.join(winners.select("request_id", "output_path"), "request_id")
-    _write_sorted_lines(published.select("output_path", "line_no", "number", "text"), "output_path",
-                        os.path.join(store, PATH_OUTPUTS))
+    _write_sorted_lines(published.select("output_path", "line_no", "number", "text"),
+                        winners.select("output_path"), "output_path", os.path.join(store, PATH_OUTPUTS))
     return winners
 
 
-def read_written_lines(spark: SparkSession, root: str, key: str) -> DataFrame:
-    """Lines of a partitioned output folder with their location and parse, in file name order."""
-    raw = spark.read.option("lineSep", L.CRLF).text(root)
-    lines = raw.select(
-        F.col(key),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_in_block"),
-        F.concat(F.col("value").cast("binary"), F.lit(bytearray(L.CRLF.encode("ascii")))).alias("data"),
-        F.lit(0).cast("long").alias("line_no"),
-    )
-    return parse_segments(lines)
+def read_written_lines(spark: SparkSession, root: str, keys: str) -> DataFrame:
+    """Current lines of a written table with their location and parse.
+
+    ``keys`` lists the partition columns with their types. A file cut before
+    its last CR LF ends in an ``incomplete_tail``.
+    """
+    raw = read_current(spark, root, "value STRING", keys, "text", at_scan=scan_columns(), lineSep=L.CRLF)
+    lines = restore_line_ends(raw, len(raw.inputFiles()))
+    return parse_segments(lines.withColumn("line_no", F.lit(0).cast("long")))
 
 
 def verify_outputs(spark: SparkSession, folder: str, store: str) -> DataFrame:
     """Per ok request: records in and out, bad output lines, inversions and multiset equality."""
     t = Tables(spark, folder)
     ok = Q.ok_requests(t).select("request_id", F.col("records").alias("records_in"))
-    written = read_written_lines(spark, os.path.join(store, REQUEST_OUTPUTS), "request_id") \
-        .withColumn("request_id", F.col("request_id").cast("long"))
+    written = read_written_lines(spark, os.path.join(store, REQUEST_OUTPUTS), "request_id BIGINT")
     good = written.where(F.col("outcome") == L.RECORD)
     bad = written.where(F.col("outcome") != L.RECORD).groupBy("request_id").agg(
         F.count(F.lit(1)).alias("bad_out"))
@@ -121,7 +118,7 @@ def verify_sort_output(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_generated_files(spark: SparkSession, folder: str, store: str, seed: int = GENERATOR_SEED) -> DataFrame:
-    """Generate every valid request's file under ``<store>/generated/output_path=<path>``.
+    """Generate every valid request's file into the table ``<store>/generated``, by output_path.
 
     Returns the generator's report per request: records, bytes, duplicate_hits.
     """
@@ -135,56 +132,60 @@ def write_generated_files(spark: SparkSession, folder: str, store: str, seed: in
     n = partitions_for(out)
     ordered = (out.repartitionByRange(n, "output_path", "request_id", "seq")
                .sortWithinPartitions("output_path", "request_id", "seq"))
-    (ordered.select("output_path", L.canonical_line(F.col("number"), F.col("text")).alias("value"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", L.CRLF)
-     .partitionBy("output_path").text(os.path.join(store, GENERATED)))
+    write_version(ordered.select("output_path", L.canonical_line(F.col("number"), F.col("text")).alias("value")),
+                  paths.select("output_path"), os.path.join(store, GENERATED), ["output_path"], "text",
+                  lineSep=L.CRLF)
     return rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("records"),
                                           F.sum("record_bytes").cast("long").alias("bytes"),
                                           F.count_if("from_pool").alias("duplicate_hits"))
 
 
 RECORDS_TABLE = "records"
+RECORDS_COLUMNS = "line_no BIGINT, path STRING, role STRING, number BIGINT, text STRING"
 QUARANTINE_TABLE = "quarantine"
+QUARANTINE_COLUMNS = "line_no BIGINT, outcome STRING, data BINARY"
 
 
 def load_line_files(spark: SparkSession, folder: str, warehouse: str, file_ids: list[int] | None = None) -> None:
-    """Load files into ``<warehouse>/records`` and ``<warehouse>/quarantine``, partitioned by file.
+    """Load files into the tables ``<warehouse>/records`` and ``<warehouse>/quarantine``, by file.
 
-    Loading a file again replaces its partition (dynamic partition overwrite),
-    so any number of re-runs, or a run restarted after a stop, leaves each
-    file's rows exactly once: a stopped job commits nothing, and a finished
-    one replaces whole files. ``file_ids`` limits the load to some files.
+    Loading a file again replaces all of its rows in both tables, so a
+    corrected file leaves nothing in quarantine, and a run restarted after a
+    stop leaves each file's rows exactly once. ``file_ids`` limits the load to
+    some files. Read the tables with :func:`read_loaded_records` and
+    :func:`read_quarantine`.
     Segments are range-partitioned on (file_id, line_no): copies meet in one
     task, and a file holding a third of all lines is spread over many tasks.
     """
     from lineorder.plans.records import ingest_line_files
 
     t = Tables(spark, folder)
-    parsed = t.parsed
     recs = ingest_line_files(spark, folder)
-    bad = parsed.where(F.col("outcome").isin(*L.BAD_OUTCOMES)).select("file_id", "line_no", "outcome", "data")
-    if file_ids is not None:
+    bad = t.parsed.where(F.col("outcome").isin(*L.BAD_OUTCOMES)).select("file_id", "line_no", "outcome", "data")
+    if file_ids is None:
+        loaded = t.line_files.select("file_id").union(t.raw_lines.select("file_id"))
+    else:
+        loaded = spark.createDataFrame([(i,) for i in file_ids], "file_id BIGINT")
         recs = recs.where(F.col("file_id").isin(file_ids))
         bad = bad.where(F.col("file_id").isin(file_ids))
     for frame, name in ((recs, RECORDS_TABLE), (bad.dropDuplicates(["file_id", "line_no"]), QUARANTINE_TABLE)):
         n = partitions_for(frame)
-        (frame.repartitionByRange(n, "file_id", "line_no")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id").parquet(os.path.join(warehouse, name)))
+        write_version(frame.repartitionByRange(n, "file_id", "line_no"), loaded, os.path.join(warehouse, name),
+                      ["file_id"], "parquet")
 
 
-RUNS = "runs"
-SUCCESS = "_SUCCESS"
+def read_loaded_records(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The records of every loaded file: file_id, line_no, path, role, number, text."""
+    return read_current(spark, os.path.join(warehouse, RECORDS_TABLE), RECORDS_COLUMNS, "file_id BIGINT", "parquet")
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+def read_quarantine(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The bad lines of every loaded file: file_id, line_no, outcome and the raw bytes."""
+    return read_current(spark, os.path.join(warehouse, QUARANTINE_TABLE), QUARANTINE_COLUMNS, "file_id BIGINT",
+                        "parquet")
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    fs, p = _fs_path(spark, os.path.join(folder, SUCCESS))
-    return bool(fs.exists(p))
+RUNS = "runs"
 
 
 def restartable_sort(spark: SparkSession, folder: str, work: str, output: str,
@@ -203,10 +204,10 @@ def restartable_sort(spark: SparkSession, folder: str, work: str, output: str,
     """
     from lineorder.plans.common import UNSORTED, record_rows
 
-    if _committed(spark, output):
+    if is_committed(spark, output):
         return output
     runs = os.path.join(work, RUNS)
-    if not _committed(spark, runs):
+    if not is_committed(spark, runs):
         t = Tables(spark, folder)
         recs = record_rows(t, UNSORTED)
         n = partitions_for(recs)
@@ -216,8 +217,8 @@ def restartable_sort(spark: SparkSession, folder: str, work: str, output: str,
          .write.mode("overwrite").option("lineSep", L.CRLF).text(runs))
     if stop_after_runs:
         return output
-    fs, src = _fs_path(spark, runs)
-    _, dst = _fs_path(spark, output)
+    fs, src = hadoop_path(spark, runs)
+    _, dst = hadoop_path(spark, output)
     if fs.exists(dst):
         raise FileExistsError(f"{output} exists without a finished sort in it")
     parent = dst.getParent()
@@ -347,7 +348,10 @@ def write_byte_shards(spark: SparkSession, folder: str, dst: str, shard_bytes: i
 
 
 def write_sorted_files(spark: SparkSession, folder: str, dst: str) -> DataFrame:
-    """Sort each unsorted file without bad lines into ``dst/file_id=<id>/``; returns the files that failed."""
+    """Sort each unsorted file without bad lines into the table ``dst``; returns the files that failed.
+
+    A file that has turned bad since an earlier run loses its old output.
+    """
     from lineorder.operators.parse import files_with_bad_lines
     from lineorder.plans.common import UNSORTED, record_rows
     from lineorder.plans.sizing import attach_small
@@ -356,20 +360,22 @@ def write_sorted_files(spark: SparkSession, folder: str, dst: str) -> DataFrame:
     t = Tables(spark, folder)
     bad = files_with_bad_lines(t.parsed).select("file_id")
     recs = attach_small(record_rows(t, UNSORTED), bad, ["file_id"], "left_anti", row_bound=t.file_count)
-    _write_sorted_lines(recs.select("file_id", "line_no", "number", "text"), "file_id", dst)
+    _write_sorted_lines(recs.select("file_id", "line_no", "number", "text"), t.line_files.select("file_id"),
+                        "file_id", dst)
     return sort_failures(spark, folder)
 
 
 def write_sorted_runs(spark: SparkSession, folder: str, dst: str) -> None:
-    """Store each byte-sized run of each valid sort request as ``dst/request_id=<id>/run=<n>/``."""
-    runs = Q.request_runs(Tables(spark, folder))
+    """Store each byte-sized run of each valid sort request in the table ``dst``, by request_id and run."""
+    t = Tables(spark, folder)
+    runs = Q.request_runs(t)
     # The runs hold each record once already.
-    _write_sorted_lines(runs.select("request_id", "run", "line_no", "number", "text"), ["request_id", "run"], dst,
-                        drop_copies=False)
+    _write_sorted_lines(runs.select("request_id", "run", "line_no", "number", "text"),
+                        t.sort_requests.select("request_id"), ["request_id", "run"], dst, drop_copies=False)
 
 
 def write_merged_batches(spark: SparkSession, folder: str, dst: str) -> None:
-    """Merge the sorted runs of each batch into one ordered output ``dst/batch_id=<id>/``."""
+    """Merge the sorted runs of each batch into one ordered output in the table ``dst``, by batch_id."""
     from lineorder.plans.common import SORTED, record_rows
     from lineorder.plans.sizing import attach_small
 
@@ -378,5 +384,5 @@ def write_merged_batches(spark: SparkSession, folder: str, dst: str) -> None:
         .select("file_id", "batch_id")
     recs = attach_small(record_rows(t), batches, ["file_id"], row_bound=t.file_count)
     # Files of one batch share line numbers, so a line is told apart by (file_id, line_no).
-    _write_sorted_lines(recs.select("batch_id", "file_id", "line_no", "number", "text"), "batch_id", dst,
-                        tie_break=("file_id", "line_no"))
+    _write_sorted_lines(recs.select("batch_id", "file_id", "line_no", "number", "text"), batches.select("batch_id"),
+                        "batch_id", dst, tie_break=("file_id", "line_no"))

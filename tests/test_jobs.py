@@ -15,8 +15,9 @@ def test_sort_outputs_are_verified(spark, small, tmp_path):
     assert checks
     for c in checks:
         assert (c.records_out, c.bad_out, c.inversions, c.same_records) == (c.records_in, 0, 0, True)
-    published = glob.glob(os.path.join(store, jobs.PATH_OUTPUTS, "output_path=*"))
-    assert len(published) == len(winners)
+    published = jobs.read_written_lines(spark, os.path.join(store, jobs.PATH_OUTPUTS), "output_path STRING")
+    counts = {r.output_path: r["count"] for r in published.groupBy("output_path").count().collect()}
+    assert counts == {w.output_path: w.records for w in winners if w.records}
 
 
 def test_records_table_load_is_idempotent(spark, small, tmp_path):
@@ -24,12 +25,12 @@ def test_records_table_load_is_idempotent(spark, small, tmp_path):
     expected = sorted(tuple(r) for r in records.ingest_line_files(spark, small).collect())
     for _ in range(2):
         jobs.load_line_files(spark, small, warehouse)
-    table = spark.read.parquet(os.path.join(warehouse, jobs.RECORDS_TABLE))
+    table = jobs.read_loaded_records(spark, warehouse)
     got = sorted(tuple(r) for r in table.select("file_id", "line_no", "path", "role", "number", "text").collect())
     assert got == expected
     first = expected[0][0]
     jobs.load_line_files(spark, small, warehouse, file_ids=[first])
-    again = spark.read.parquet(os.path.join(warehouse, jobs.RECORDS_TABLE))
+    again = jobs.read_loaded_records(spark, warehouse)
     assert again.count() == len(expected)
     assert again.where(F.col("file_id") == first).count() == sum(1 for r in expected if r[0] == first)
 
@@ -37,7 +38,7 @@ def test_records_table_load_is_idempotent(spark, small, tmp_path):
 def test_generated_files_match_report(spark, small, tmp_path):
     store = str(tmp_path / "store")
     report = {r.request_id: r for r in jobs.write_generated_files(spark, small, store).collect()}
-    folders = glob.glob(os.path.join(store, jobs.GENERATED, "output_path=*"))
+    folders = glob.glob(os.path.join(store, jobs.GENERATED, "data", "version=*", "output_path=*"))
     assert folders
     total = sum(os.path.getsize(p) for f in folders for p in glob.glob(os.path.join(f, "part-*")))
     assert total <= sum(r.bytes for r in report.values())
@@ -64,11 +65,8 @@ def test_export_and_byte_shards(spark, small, tmp_path):
     assert joined == expected
 
 
-def _folder_records(spark, root, key):
-    from lineorder.plans.jobs import read_written_lines
-
-    lines = read_written_lines(spark, root, key).where("outcome = 'record'")
-    return lines
+def _folder_records(spark, root, keys):
+    return jobs.read_written_lines(spark, root, keys).where("outcome = 'record'")
 
 
 def test_per_file_runs_and_batches_are_sorted(spark, small, tmp_path):
@@ -77,21 +75,21 @@ def test_per_file_runs_and_batches_are_sorted(spark, small, tmp_path):
 
     failed = jobs.write_sorted_files(spark, small, str(tmp_path / "files")).collect()
     expected = sorting.sort_each_file(spark, small).groupBy("file_id").count().collect()
-    lines = _folder_records(spark, str(tmp_path / "files"), "file_id")
+    lines = _folder_records(spark, str(tmp_path / "files"), "file_id BIGINT")
     checks = {r.file_id: r for r in line_order_checks(lines, group="file_id").collect()}
     assert {r.file_id: r["count"] for r in expected} == {k: v.records for k, v in checks.items()}
     assert all(v.inversions == 0 for v in checks.values())
     assert not ({r.file_id for r in failed} & set(checks))
 
     jobs.write_sorted_runs(spark, small, str(tmp_path / "runs"))
-    runs = _folder_records(spark, str(tmp_path / "runs"), "request_id").withColumn(
+    runs = _folder_records(spark, str(tmp_path / "runs"), "request_id BIGINT, run BIGINT").withColumn(
         "run_key", F.regexp_extract("file_path", r"(request_id=[^/]+/run=[^/]+)", 1))
     run_checks = line_order_checks(runs, group="run_key").collect()
     assert sum(r.records for r in run_checks) == requests.sorted_runs(spark, small).count()
     assert all(r.inversions == 0 for r in run_checks)
 
     jobs.write_merged_batches(spark, small, str(tmp_path / "batches"))
-    merged = _folder_records(spark, str(tmp_path / "batches"), "batch_id")
+    merged = _folder_records(spark, str(tmp_path / "batches"), "batch_id BIGINT")
     batch_checks = line_order_checks(merged, group="batch_id").collect()
     assert sum(r.records for r in batch_checks) == sorting.merge_sorted(spark, small).count()
     assert all(r.inversions == 0 for r in batch_checks)
