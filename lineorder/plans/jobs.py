@@ -331,7 +331,8 @@ def write_byte_shards(spark: SparkSession, folder: str, dst: str, shard_bytes: i
 
     A line goes to shard floor(start_offset / shard_bytes) + 1. The range
     exchange on the shard number keeps every shard in one task, so each
-    shard folder holds one file, and shard numbers give the order. Returns
+    shard folder holds one file. Shard numbers have ten digits in folder
+    names, so names sort in shard order. Returns
     the per-shard report (rows, bytes, first and last position).
     """
     from lineorder.plans.sorting import sorted_lines
@@ -341,7 +342,8 @@ def write_byte_shards(spark: SparkSession, folder: str, dst: str, shard_bytes: i
     lines = durable(lines)
     n_shards = int(lines.agg(F.coalesce(F.max("shard"), F.lit(1))).first()[0])
     (lines.repartitionByRange(max(1, n_shards), "shard").sortWithinPartitions("shard", "pos")
-     .select("shard", L.canonical_line(F.col("number"), F.col("text")).alias("value"))
+     .select(F.format_string("%010d", "shard").alias("shard"),
+             L.canonical_line(F.col("number"), F.col("text")).alias("value"))
      .write.mode("overwrite").option("lineSep", L.CRLF).partitionBy("shard").text(dst))
     return lines.groupBy("shard").agg(F.count(F.lit(1)).alias("rows"), F.sum("byte_length").alias("bytes"),
                                       F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"))

@@ -54,10 +54,12 @@ def test_export_and_byte_shards(spark, small, tmp_path):
     got = b"".join(open(p, "rb").read() for p in sorted(glob.glob(os.path.join(out, "part-*"))))
     assert got == expected
     shards = str(tmp_path / "shards")
-    report = jobs.write_byte_shards(spark, small, shards, shard_bytes=4096).orderBy("shard").collect()
+    report = jobs.write_byte_shards(spark, small, shards, shard_bytes=2048).orderBy("shard").collect()
+    folders = sorted(glob.glob(os.path.join(shards, "shard=*")))
+    assert len(folders) == len(report) > 10
     joined = b""
-    for r in report:
-        files = glob.glob(os.path.join(shards, f"shard={r.shard}", "part-*"))
+    for r, folder in zip(report, folders):
+        files = glob.glob(os.path.join(folder, "part-*"))
         assert len(files) == 1
         data = open(files[0], "rb").read()
         assert len(data) == r.bytes
