@@ -25,9 +25,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that ten or more documents share; a document that had no others stays, empty."""
+    """Keep lines that ten or more documents share only in the first of them; a document that had no others stays, empty."""
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    kept = drop_shared_lines(docs, carry=others)
+    kept = drop_shared_lines(docs, keep_first=True, carry=others)
     return kept.select("doc_id", F.col("kept_text").alias("text"), *others, F.char_length("kept_text").cast("long").alias("n_chars")).select(docs.columns)
 
 
