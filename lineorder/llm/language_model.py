@@ -1,10 +1,9 @@
-"""Language-model scoring with a log-frequency Bloom filter.
+"""Language-model scoring with the counts of all words and word pairs.
 
-The model's word-pair counts are far too many to send to every task as a table. A Bloom filter holds
-them without the pairs themselves: a pair with a count of 2 to 3 is entered once, with 4 to 7 twice,
-and so on. Probing for the first entry, the second and further until one is missing gives the count back on a
-logarithmic scale. Probabilities are interpolated with those of single words, whose exact counts come
-back to each block of documents by exchange.
+A corpus has far too many distinct word pairs for any one task to hold. Each block of documents asks for
+the counts of its own words and pairs, and gets them back by exchange: every pair counts, also one that
+the training texts hold once, and room grows with the corpus. Probabilities of pairs are interpolated
+with those of single words.
 """
 
 from __future__ import annotations
@@ -17,14 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineorder.llm.exchange import ASKED, Question, answer, ask, carried_schema, deal, distinct, finish, gathered, over_all, sent
-from lineorder.llm.filters import MARKS, is_marked, marks, places_of, seen_twice
 from lineorder.llm.textarrays import STEP, mix, pieces, words_of
-from lineorder.plans.sizing import durable
 
-#: Places in the filter, which takes an eighth of this in bytes.
-PLACES = 1 << 28
-#: Entries that may fill the filter (two places each). Beyond it, the rarest pairs are left out.
-CAPACITY = PLACES // 8
 #: Share of the probability that word pairs get.
 PAIR_WEIGHT = 0.1
 #: Stands for the end of a text, and for what comes before its first word.
@@ -44,57 +37,21 @@ def _pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(before * STEP + tokens)
 
 
-def _entry(keys: np.ndarray, level: int) -> np.ndarray:
-    return mix(keys + np.uint64(level * int(STEP) % (1 << 64)))
-
-
-def _tally(keys: np.ndarray) -> Question:
-    order, first, _ = distinct(keys)
-    return Question(keys[order][first], np.diff(np.append(first, len(keys))))
-
-
-def _learn(docs: DataFrame, groups: int) -> tuple[int, int, np.ndarray]:
-    """Tokens, distinct tokens and the filter of word pairs of all texts of ``docs``."""
+def _sizes(docs: DataFrame, groups: int) -> tuple[int, int]:
+    """Tokens and distinct tokens of all texts of ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "__text"):
-            tokens, before, _ = _tokens(batch.column("__text"))
-            yield from sent(_tally(tokens), 0, groups).to_batches()
-            yield from sent(_tally(_pairs(before, tokens)), 1, groups).to_batches()  # the block says what is counted
+            tokens, _, _ = _tokens(batch.column("__text"))
+            order, first, _ = distinct(tokens)
+            yield from sent(Question(tokens[order][first], np.diff(np.append(first, len(tokens)))), 0, groups).to_batches()
 
     def total(table: pa.Table) -> pa.Table:
-        keys, values, _ = gathered(table, np.int64)
-        order, first, _ = distinct(keys)
-        counts, keys = np.add.reduceat(values[order], first), keys[order][first]
-        if table.column("block")[0].as_py() == 0:
-            return pa.table({"level": pa.array([0]), "n": pa.array([len(keys)]), "tokens": pa.array([int(counts.sum())]), "part": pa.array([0]), "places": pa.array([b""]), "again": pa.array([b""])})
-        levels = np.log2(counts).astype(np.int64)
-        rows = []
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            own = keys[levels == level]
-            at = np.unique(places_of(np.concatenate([_entry(own, j) for j in range(1, level + 1)]), PLACES))
-            for row in marks(at, np.ones(len(at), bool)).to_pylist():
-                rows.append({"level": level, "n": 0 if rows and rows[-1]["level"] == level else len(own), "tokens": 0, **row})
-        return pa.Table.from_pylist(rows, schema=pa.schema([("level", pa.int64()), ("n", pa.int64()), ("tokens", pa.int64()), ("part", pa.int64()), ("places", pa.binary()), ("again", pa.binary())]))
-
-    counted = docs.mapInArrow(count, ASKED).groupBy("group", "block").applyInArrow(total, f"level long, n long, tokens long, {MARKS}")
-    entries = durable(counted)
-    found = {r.level: r for r in entries.groupBy("level").agg(F.sum("n").alias("n"), F.sum("tokens").alias("tokens")).collect()}  # a row for each power of two
-    least, room = max(found, default=0) + 1, CAPACITY
-    while least > 1 and (room := room - (least - 1) * (found[least - 1].n if least - 1 in found else 0)) >= 0:
-        least -= 1
-    bits = seen_twice(entries.where(F.col("level") >= least).select("part", "places", "again"), PLACES)
-    return (found[0].tokens, found[0].n, bits) if 0 in found else (0, 0, bits)
-
-
-def _pair_counts(bits: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Counts by repeated probes: the middle of the range that the last entry found stands for, or 0."""
-    counts, left, level = np.zeros(len(pairs)), np.arange(len(pairs)), 1
-    while len(left) and level < 64:
-        left = left[is_marked(bits, _entry(pairs[left], level))]
-        counts[left] = 1.5 * 2.0**level
-        level += 1
-    return counts
+        keys, counts, _ = gathered(table, np.int64)
+        return pa.table({"tokens": pa.array([int(counts.sum())]), "n": pa.array([len(np.unique(keys))])})
+
+    found = docs.mapInArrow(count, ASKED).groupBy("group").applyInArrow(total, "tokens long, n long").agg(F.sum("tokens"), F.sum("n")).first()
+    return found[0] or 0, found[1] or 0
 
 
 def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text", pair_weight: float = PAIR_WEIGHT) -> DataFrame:
@@ -107,24 +64,22 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     """
     source = docs.select(docs[doc_id].alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), docs[text].alias("text"))
     corpus = deal(source, "text", ("doc_id", "held_out"))
-    n_tokens, n_words, bits = _learn(source.where("not held_out").select(F.col("text").alias("__text")), corpus.groups)
-    pairs_seen = docs.sparkSession.sparkContext.broadcast(bits)  # PLACES / 8 bytes
+    n_tokens, n_words = _sizes(source.where("not held_out").select(F.col("text").alias("__text")), corpus.groups)
     unit = 1 / (n_tokens + n_words + 1)
 
     def words(table: pa.Table):
         tokens, before, first = _tokens(table.column("__text").combine_chunks())
-        order, new, place = distinct(tokens)
+        keys = np.concatenate([tokens, _pairs(before, tokens)])
+        order, new, place = distinct(keys)
         learned = np.repeat(~table.column("held_out").to_numpy(), np.diff(first)).astype(np.int64)
-        return tokens, before, first, place, Question(tokens[order][new], np.add.reduceat(learned[order], new))
+        return first, place, Question(keys[order][new], np.add.reduceat(np.tile(learned, 2)[order], new))
 
     def score(table: pa.Table, counts: np.ndarray) -> pa.Table:
-        tokens, before, first, place, _ = words(table)
-        count = counts[place].astype(np.float64)
-        ends = float(counts[place[first[1] - 1]])
-        history = np.concatenate([[ends], count[:-1]])
+        first, place, _ = words(table)
+        count, together = np.split(counts[place].astype(np.float64), 2)
+        history = np.concatenate([[count[first[1] - 1]], count[:-1]])  # each text begins after an end
         alone = (count + 1) * unit
-        pair = np.minimum(1.0, _pair_counts(pairs_seen.value, _pairs(before, tokens)) / np.maximum(history, 1))
-        mixed = np.where(history > 0, pair_weight * pair + (1 - pair_weight) * alone, alone)
+        mixed = np.where(history > 0, pair_weight * together / np.maximum(history, 1) + (1 - pair_weight) * alone, alone)
         sums = [np.add.reduceat(x, first[:-1]) for x in (count > 0, np.log10(alone), np.log10(mixed))]
         return pa.table({"doc_id": table.column("doc_id"), "held_out": table.column("held_out"), "n_tokens": pa.array(np.diff(first)), "n_known": pa.array(sums[0].astype(np.int64)),
                          "train_tokens": pa.array(np.full(len(table), n_tokens)), "base_score": pa.array(sums[1]), "score": pa.array(sums[2])})

@@ -126,12 +126,19 @@ def test_language_model(documents, texts):
     out = lambda i: i % 7 == 2
     split = {i: [*words(t, lower=True), None] for i, t in texts}
     counts = Counter(w for i, own in split.items() if not out(i) for w in own)
+    pairs = Counter(p for i, own in split.items() if not out(i) for p in zip([None, *own], own, strict=False))
     total, distinct = sum(counts.values()), len(counts)
+
+    def mixed(before, word):
+        alone = (counts[word] + 1) / (total + distinct + 1)
+        return 0.1 * pairs[before, word] / counts[before] + 0.9 * alone if counts[before] else alone
+
     rows = language_model.score_texts(documents, F.col("doc_id") % 7 == 2).collect()
     for row in rows:
         own = split[row.doc_id]
         assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (out(row.doc_id), len(own), sum(w in counts for w in own), total)
         assert math.isclose(row.base_score, sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in own), rel_tol=1e-9)
+        assert math.isclose(row.score, sum(math.log10(mixed(*p)) for p in zip([None, *own], own, strict=False)), rel_tol=1e-9)
     held = [r for r in rows if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
