@@ -143,6 +143,14 @@ def test_language_model(documents, texts):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_a_pair_seen_once_is_known(spark):
+    rows = [(1, "red fox"), (2, "old owl"), (3, "red fox"), (4, "red owl")]  # the last two are held out
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = by_id(language_model.score_texts(docs, F.col("doc_id") > 2), "base_score", "score")
+    assert math.isclose(scores[3][0], scores[4][0])
+    assert scores[3][1] > scores[4][1]
+
+
 def test_contamination(spark, documents, texts):
     plain = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
     items = [(1, texts[3][1]), (12, " ".join((texts[70][1] or "").split()[-30:]).upper()), (2, "one"), (3, None), (4, "...")]
