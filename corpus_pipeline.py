@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages that each write what they keep.
 
 Each stage takes (spark, docs, folder) and returns a DataFrame, written as Parquet and read again as
-the next stage's documents, so a stage that fails can start anew from the last one's files.
+the next stage's documents, so a stage that fails can start anew from the last one's files. Decisions
+are joined back by the place of a row in these files, as ids may be missing or repeat.
 """
 
 from __future__ import annotations
@@ -19,6 +20,11 @@ from lineorder.llm.quality import keep_good
 from lineorder.plans.sizing import checkpoint_folder
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``__row``, a hash of the file and the place in it: the same however often and in whatever splits the files are read."""
+    return docs.withColumn("__row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that mostly repeat themselves or have next to no words."""
     return keep_good(docs)
@@ -32,29 +38,34 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
-    copies = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies: the one with the smallest id, or any if none has an id."""
+    rows = _with_row_key(docs)
+    groups = near_duplicate_groups(rows, doc_id="__row").select(F.col("doc_id").alias("__row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "__row")
+    first = rows.select("__row", order.alias("order")).join(groups, "__row").groupBy("component_id").agg(F.min("order")["__row"].alias("__row"))
+    return rows.join(first, "__row", "left_semi").select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = find_contamination(docs, items).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = _with_row_key(docs)
+    found = find_contamination(rows, items, doc_id="__row").where("n_hit > 0").select(F.col("doc_id").alias("__row"))
+    return rows.join(found, "__row", "left_anti").select(docs.columns)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat, keep or leave out documents so that sources have their target weights.
 
     Adds ``epoch``, which numbers a document's copies from 1, and ``take_words``, the words to take from
-    this copy: all of them but where a source's budget ends.
+    this copy: all of them but where a source's budget ends. A document without an id is placed by its text.
     """
-    marked = docs.withColumn("__sum", F.xxhash64("text"))
-    plan = mix_sources(marked, carry=("__sum",)).where("taken > 0").dropDuplicates(["doc_id", "__sum"])
-    copies = plan.select("doc_id", "__sum", "size", "taken", F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))).alias("epoch"))
+    rows = _with_row_key(docs)
+    placed = rows.withColumn("__id", F.coalesce("doc_id", F.xxhash64("text")))
+    plan = mix_sources(placed, doc_id="__id", carry=("__row",)).where("taken > 0")
+    copies = plan.select("__row", "size", "taken", F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))).alias("epoch"))
     left = F.col("taken") - (F.col("epoch") - 1) * F.col("size")
-    return marked.join(copies, ["doc_id", "__sum"]).select(*docs.columns, "epoch", F.least("size", left).alias("take_words"))
+    return rows.join(copies, "__row").select(*docs.columns, "epoch", F.least("size", left).alias("take_words"))
 
 
 STAGES = [

@@ -22,7 +22,7 @@ MIN_DOCS = 10
 #: Places in each filter. The filter that is sent to all tasks takes an eighth of this in bytes.
 PLACES = 1 << 26
 WHITE = b" \t\n\x0b\x0c\r"
-VALUES = np.dtype([("docs", "<i8"), ("first", "<i8")])
+VALUES = np.dtype([("docs", "<i8"), ("first", "<i8"), ("sum", "<i8")])
 
 
 def line_keys(text: bytes | None) -> tuple[list[bytes], np.ndarray]:
@@ -52,7 +52,8 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, keep_first: boo
     """Drop the lines that at least ``min_docs`` documents hold, from all of them.
 
     Lines are compared without outer white space and without the case of A-Z; blank lines always stay.
-    With ``keep_first``, a dropped line stays once, in the document with the smallest id.
+    With ``keep_first``, a dropped line stays once, in the document with the smallest id; of several with
+    this id, a hash of the content picks one.
     Returns a row for each row of ``docs``: the id, the columns in ``carry``, n_lines, n_dropped and
     kept_text, the other lines. A null text is one empty line. Each row counts as a document, also one
     whose id or content repeats; a null id ranks first. Other columns are ignored.
@@ -64,6 +65,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, keep_first: boo
     def suspects(table: pa.Table):
         split = [line_keys(t) for t in table.column("__text").cast(pa.binary()).to_pylist()]
         ids = table.column("doc_id").cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
+        sums = table.column("__sum").to_numpy()
         doc = np.repeat(np.arange(len(split)), [len(lines) for lines, _ in split])
         keys = np.concatenate([k for _, k in split])
         held = np.flatnonzero(is_marked(filled.value, keys) & (keys > 0))
@@ -75,20 +77,25 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, keep_first: boo
         values = np.zeros(len(new), VALUES)
         if len(new):
             values["docs"] = np.add.reduceat(fresh, new)
-            values["first"] = np.minimum.reduceat(ids[owner], new)
-        return split, doc, ids, held, place, Question(keys[held][order][new], values)
+            ranked = np.lexsort((sums, ids))
+            best = ranked[np.minimum.reduceat(np.argsort(ranked)[owner], new)]
+            values["first"], values["sum"] = ids[best], sums[best]
+        return split, doc, ids, sums, held, place, Question(keys[held][order][new], values)
 
     def decide(keys: np.ndarray, own: np.ndarray) -> np.ndarray:
         shared = over_all(keys, own["docs"], np.add) >= min_docs
-        return shared + (shared & (over_all(keys, own["first"], np.minimum) == own["first"])).astype(np.uint8)
+        least = over_all(keys, own["first"], np.minimum) == own["first"]
+        picked = over_all(keys, np.where(least, own["sum"], np.iinfo(np.int64).max), np.minimum) == own["sum"]
+        return shared + (shared & least & picked).astype(np.uint8)
 
     def clean(table: pa.Table, replies: np.ndarray) -> pa.Table:
-        split, doc, ids, held, place, q = suspects(table)
+        split, doc, ids, sums, held, place, q = suspects(table)
         gone = np.zeros(len(doc), bool)
         reply = replies[place]
         gone[held] = reply > 0
         if keep_first:
-            here = np.flatnonzero((reply == 2) & (ids[doc[held]] == q.values["first"][place]))
+            first = q.values[place]
+            here = np.flatnonzero((reply == 2) & (ids[doc[held]] == first["first"]) & (sums[doc[held]] == first["sum"]))
             gone[held[here[np.unique(place[here], return_index=True)[1]]]] = False
         ends = np.cumsum([len(lines) for lines, _ in split])
         kept = [b"\n".join([x for x, g in zip(lines, gone[e - len(lines) : e].tolist(), strict=True) if not g]) for (lines, _), e in zip(split, ends, strict=True)]
