@@ -2,9 +2,9 @@
 
 Texts built from repeated phrases teach a model little. For several phrase lengths, rolling hashes
 find every phrase that occurs at least twice in a text, and the rule compares the characters they
-cover with all characters of the text's words. A short phrase may only take up a small share when
-it is the most frequent one; long phrases may take up a small share all together. Repeated lines
-are measured the same way.
+cover with all characters of the text's words. Of the short phrases only the most frequent one is
+measured, and may take up a small share; long phrases may take up a small share all together, which
+leaves room for a sentence that a clean text quotes again. Repeated lines are measured the same way.
 """
 
 from __future__ import annotations
@@ -18,9 +18,13 @@ from pyspark.sql import DataFrame
 from lineorder.llm.textarrays import covered, mix, pieces, span_hashes, window_hashes, words_of
 
 #: Highest share of a text's word characters inside phrases of so many words that it repeats.
-PHRASE_LIMITS: Mapping[int, float] = {5: 0.30, 7: 0.25, 10: 0.20}
+PHRASE_LIMITS: Mapping[int, float] = {5: 0.25, 7: 0.23, 10: 0.20}
+#: Highest share of a text's word characters inside its most frequent phrase of so many words.
+TOP_LIMITS: Mapping[int, float] = {2: 0.20, 3: 0.18, 4: 0.16}
+#: A phrase that occurs less often is no frequent one; short texts repeat a pair of words by chance.
+TOP_TIMES = 3
 #: Highest share of a text's word characters on lines equal to an earlier line.
-LINE_LIMIT = 0.30
+LINE_LIMIT = 0.20
 MIN_WORDS = 10
 #: Base rule: highest percentage of words inside repeated five-word windows.
 REPEAT_PERCENT = 20
@@ -45,7 +49,24 @@ def _repeated(group: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
     return twice, again
 
 
-def _measure(batch: pa.RecordBatch, text: str, phrase_limits: Mapping[int, float], line_limit: float) -> dict[str, np.ndarray]:
+def _most_frequent(group: np.ndarray, values: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Mask of the values that are the most frequent one of their group, the largest of several; none below :data:`TOP_TIMES`."""
+    key = mix(values + mix(group.astype(np.uint64) + np.uint64(1)))
+    order = np.argsort(key, kind="stable")
+    first = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
+    times = np.diff(np.append(first, len(key)))
+    often = np.flatnonzero(times >= TOP_TIMES)
+    at = order[first[often]]
+    ranked = np.lexsort((key[at], size[at], times[often], group[at]))
+    best = often[ranked[np.diff(group[at][ranked], append=-1) != 0]]  # the last of each group
+    chosen = np.zeros(len(first), bool)
+    chosen[best] = True
+    out = np.zeros(len(key), bool)
+    out[order] = np.repeat(chosen, times)
+    return out
+
+
+def _measure(batch: pa.RecordBatch, text: str, phrase_limits: Mapping[int, float], top_limits: Mapping[int, float], line_limit: float) -> dict[str, np.ndarray]:
     words = words_of(batch.column(text))
     doc, n, counts = words.text_of(), len(words.start), words.counts
     data, offsets = words.data, words.offsets
@@ -83,28 +104,37 @@ def _measure(batch: pa.RecordBatch, text: str, phrase_limits: Mapping[int, float
             share = _per_text(np.where(inside, chars, 0), words.first) / total
             out[f"dup_{length}_share"] = share
             bad |= share > phrase_limits[length]
+    before = np.concatenate([[0], np.cumsum(chars)])
+    for length, limit in top_limits.items():
+        starts = words.window_starts(length)
+        top = starts[_most_frequent(doc[starts], window_hashes(values, starts, length), before[starts + length] - before[starts])]
+        share = _per_text(np.where(covered(n, top, length), chars, 0), words.first) / total
+        out[f"top_{length}_share"] = share
+        bad |= share > limit
     out["base_failed"] = (counts < MIN_WORDS) | (100 * out["n_repeat_words"] > REPEAT_PERCENT * counts)
     out["kept"] = ~out["base_failed"] & ~bad
     return out
 
 
 def repetition_rules(docs: DataFrame, text: str = "text", carry: tuple[str, ...] = ("doc_id",),
-                     phrase_limits: Mapping[int, float] = PHRASE_LIMITS, line_limit: float = LINE_LIMIT) -> DataFrame:
+                     phrase_limits: Mapping[int, float] = PHRASE_LIMITS, top_limits: Mapping[int, float] = TOP_LIMITS,
+                     line_limit: float = LINE_LIMIT) -> DataFrame:
     """One row per row of ``docs``: the columns in ``carry``, the repetition measures and ``kept``.
 
     A null or empty text has no words and is not kept. Repeated rows are judged alike, each on its
     own. Other columns of ``docs`` are ignored, whatever their names; a carried column may not have
     the name of a measure. No row is shuffled.
     """
-    limits = dict(phrase_limits)
+    limits, tops = dict(phrase_limits), dict(top_limits)
     source = docs.select(*carry, docs[text].alias("__text"))
     measures = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long",
-                "dup_line_share": "double", **{f"dup_{k}_share": "double" for k in sorted(limits)}, "base_failed": "boolean", "kept": "boolean"}
+                "dup_line_share": "double", **{f"dup_{k}_share": "double" for k in sorted(limits)},
+                **{f"top_{k}_share": "double" for k in sorted(tops)}, "base_failed": "boolean", "kept": "boolean"}
     kinds = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "__text"):
-            found = _measure(batch, "__text", limits, line_limit)
+            found = _measure(batch, "__text", limits, tops, line_limit)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in carry), *(pa.array(found[m], kinds[k]) for m, k in measures.items())], names=[*carry, *measures])
 

@@ -114,6 +114,31 @@ def test_repetition_measures(documents, texts):
     assert quality.keep_good(documents).columns == documents.columns
 
 
+def test_repetitive_texts_fail_and_clean_ones_stay(spark):
+    fresh = [f"w{i * 7919 % 10007}" for i in range(400)]  # no word twice
+
+    def between(phrase, gap, n=30):
+        return " ".join(" ".join([phrase, *fresh[i * gap : (i + 1) * gap]]) for i in range(n))
+
+    quoted = " ".join(fresh[:9])
+    texts = {
+        "two words": (between("buy now", 4), False),
+        "three words": (between("click right here", 6), False),
+        "four words": (between("only for you today", 8), False),
+        "short lines": ("\n".join(f"{' '.join(fresh[i * 8 : i * 8 + 8])}\nread more now" for i in range(30)), False),
+        "long words": (f"{'extraordinarily ' * 4}long {' '.join(fresh[:30])} {'extraordinarily ' * 4}long {' '.join(fresh[30:60])}", False),
+        "clean": (" ".join(fresh), True),
+        "rare phrase": (between("of the", 40, 10), True),
+        "quoted once more": (f"{quoted}\n{' '.join(fresh[9:110])}\n{quoted}", True),
+        "short, a pair twice": (f"{' '.join(fresh[:8])} of the {' '.join(fresh[8:12])} of the end", True),
+    }
+    docs = spark.createDataFrame([(name, text) for name, (text, _) in texts.items()], "doc_id string, text string")
+    rows = {row.doc_id: row for row in quality.repetition_rules(docs).collect()}
+    assert {name: row.kept for name, row in rows.items()} == {name: kept for name, (_, kept) in texts.items()}
+    assert not any(row.base_failed for row in rows.values())
+    assert math.isclose(rows["two words"].top_2_share, 30 * 6 / rows["two words"].word_chars)
+
+
 def test_token_counts_equal_the_library(documents, texts):
     from tokenizers import Tokenizer
 
