@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineorder.llm import decontamination, language_model, lines, mixing, quality, repeats, substrings, tokens
+from lineorder.llm import decontamination, language_model, lines, mixing, quality, quality_model, repeats, substrings, tokens
+from lineorder.llm.lexical_search import rank_documents
 from lineorder.llm.near_duplicates import near_duplicate_groups
 
 
@@ -62,3 +63,18 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 400 bytes that stand in two places."""
     kept = substrings.drop_repeated_strings(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, learned from the labels of two thirds of all ids."""
+    docs = table(spark, folder, "documents").withColumn("length_band", F.floor(F.log2(F.col("n_chars") + 1)))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labelled = docs.where(~held_out).join(table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
+    model = quality_model.fit_quality_model(labelled, "quality", metadata=("length_band",))
+    scored = quality_model.score_quality(docs, model, metadata=("length_band",))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def related_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
