@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lineorder.llm.exchange import pack, unpack
 from lineorder.llm.textarrays import Words, pieces, words_of
 
-#: Rows that the model is fitted on, at most: those with the smallest hash of id and text.
+#: Labels that the model is fitted on, at most.
 SAMPLE_ROWS = 12_000
 FACTORS = 8
 WORD_SLOTS, META_SLOTS, LEVELS = 1 << 16, 1 << 8, 16
@@ -91,16 +91,17 @@ def _prepared(docs: DataFrame, text: str, metadata: tuple[str, ...], carry: tupl
     return docs.select(docs[text].alias("text"), *(s.cast("long").alias(f"meta{i}") for i, s in enumerate(slots)), *(docs[c].alias(f"carry{i}") for i, c in enumerate(carry)))
 
 
-def fit_quality_model(docs: DataFrame, label: str, text: str = "text", metadata: tuple[str, ...] = (), sample_rows: int = SAMPLE_ROWS) -> Model:
-    """Fit a model that tells rows with ``label`` 1 from those with 0; rows with any other label are left out.
+def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str, doc_id: str = "doc_id", text: str = "text", metadata: tuple[str, ...] = (), sample_rows: int = SAMPLE_ROWS) -> Model:
+    """Fit a model that tells documents with ``label`` 1 from those with 0.
 
-    Only whole texts and the ``metadata`` columns are looked at. At most ``sample_rows`` rows are used, chosen
-    by their content, so that the same rows give the same model. Without any row, all texts score 0.5.
+    ``labels`` holds ``doc_id`` and ``label``; rows with any other label or no id are left out. Only whole texts
+    and the ``metadata`` columns are looked at. The model is fitted on at most ``sample_rows`` labels, those with the
+    smallest hash, so that the same rows give the same model. An id with two labels counts for both, and of
+    several documents with one id, one is taken. Without any label, all texts score 0.5.
     """
-    rows = _prepared(docs, text, metadata, (label,)).where("carry0 in (0, 1)").withColumn("order", F.xxhash64("text", "carry0", *(f"meta{i}" for i in range(len(metadata)))))
-    order = rows.select("order").orderBy("order").limit(sample_rows).agg(F.max("order")).first()[0]
-    if order is None:
-        return Model(0.0, np.zeros((SLOTS, FACTORS + 1), np.float32))
+    known = labels.select(labels[doc_id].alias("id"), labels[label].cast("long").alias("label")).where("id is not null and label in (0, 1)").distinct()
+    chosen = known.withColumn("order", F.xxhash64("id", "label")).orderBy("order", "id").limit(sample_rows)
+    rows = _prepared(docs, text, metadata, (doc_id,)).join(F.broadcast(chosen), F.col("carry0") == F.col("id"))  # sample_rows rows
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -109,15 +110,17 @@ def fit_quality_model(docs: DataFrame, label: str, text: str = "text", metadata:
             for a, b, other in zip(words.first[:-1], words.first[1:], others, strict=True):
                 at, n = np.unique(slots[a:b], return_counts=True)
                 packed.append((pack(np.concatenate([at, other])), pack(np.concatenate([n, np.zeros(len(other), np.int64)]))))
-            yield pa.RecordBatch.from_arrays([batch.column("order"), batch.column("carry0").cast(pa.int64()), *(pa.array(x, pa.binary()) for x in zip(*packed, strict=True))], names=["order", "label", "slots", "counts"])
+            yield pa.RecordBatch.from_arrays([batch.column("order"), batch.column("label"), *(pa.array(x, pa.binary()) for x in zip(*packed, strict=True))], names=["order", "label", "slots", "counts"])
 
     def fit(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("order", "ascending"), ("label", "ascending")]).slice(0, sample_rows)
+        table = table.sort_by("order")
         model = fitted([unpack(s, np.int64) for s in table.column("slots").to_pylist()], [unpack(c, np.int64) for c in table.column("counts").to_pylist()], table.column("label").to_numpy())
         return pa.table({"bias": pa.array([model.bias]), "weights": pa.array([model.table.tobytes()], pa.binary())})
 
-    sample = rows.where(F.col("order") <= order).mapInArrow(counted, "order long, label long, slots binary, counts binary")
-    found = sample.groupBy().applyInArrow(fit, "bias double, weights binary").first()
+    sample = rows.mapInArrow(counted, "order long, label long, slots binary, counts binary").groupBy("order").agg(F.min(F.struct("label", "slots", "counts")).alias("row"))
+    found = sample.select("order", "row.*").groupBy().applyInArrow(fit, "bias double, weights binary").first()
+    if found is None:
+        return Model(0.0, np.zeros((SLOTS, FACTORS + 1), np.float32))
     return Model(found.bias, np.frombuffer(found.weights, np.float32).reshape(SLOTS, FACTORS + 1))
 
 

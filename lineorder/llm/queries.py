@@ -69,8 +69,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality, learned from the labels of two thirds of all ids."""
     docs = table(spark, folder, "documents").withColumn("length_band", F.floor(F.log2(F.col("n_chars") + 1)))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    labelled = docs.where(~held_out).join(table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
-    model = quality_model.fit_quality_model(labelled, "quality", metadata=("length_band",))
+    model = quality_model.fit_quality_model(docs, table(spark, folder, "labels").where(~held_out), "quality", metadata=("length_band",))
     scored = quality_model.score_quality(docs, model, metadata=("length_band",))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

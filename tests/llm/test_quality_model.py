@@ -27,7 +27,7 @@ def labelled(spark):
 
 
 def test_held_out_texts(labelled):
-    model = fit_quality_model(labelled.where("doc_id % 3 <> 1"), "good", metadata=("band",))
+    model = fit_quality_model(labelled, labelled.where("doc_id % 3 <> 1"), "good", metadata=("band",))
     scored = score_quality(labelled.drop("good"), model, metadata=("band",)).collect()
     assert len(scored) == 900
     held_out = [r for r in scored if r.doc_id % 3 == 1]
@@ -49,17 +49,17 @@ def test_score_is_the_sum_over_all_pairs(spark):
 
 
 def test_odd_rows(spark, labelled):
-    model = fit_quality_model(labelled, "good", sample_rows=200)
+    model = fit_quality_model(labelled.union(labelled), labelled, "good", sample_rows=200)
     odd = spark.createDataFrame([(None, None, 1, None, 0, ""), (2, "", 1, None, 0, ""), (2, " \n", 1, None, 0, ""), (3, "ka " * 200_000, 1, None, 0, "")], SCHEMA)
     scores = score_quality(odd, model, carry=("doc_id", "score"))
     assert scores.columns == ["doc_id", "score", "score"]
     assert all(0 <= r[2] <= 1 for r in scores.collect())
-    untaught = fit_quality_model(labelled.where("good is null"), "good")
+    untaught = fit_quality_model(labelled, labelled.where("good is null"), "good")
     assert {r.score for r in score_quality(odd, untaught).collect()} == {0.5}
     assert score_quality(odd.limit(0), model).collect() == []
 
 
 def test_same_rows_give_the_same_model(labelled):
-    one, two = (fit_quality_model(labelled.repartition(n), "good", sample_rows=150) for n in (1, 5))
+    one, two = (fit_quality_model(labelled.repartition(n), labelled.repartition(n), "good", sample_rows=150) for n in (1, 5))
     assert one.bias == two.bias
     assert np.array_equal(one.table, two.table)
