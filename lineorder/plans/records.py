@@ -76,7 +76,7 @@ def incomplete_tails(spark: SparkSession, folder: str) -> DataFrame:
                      F.sha2(F.concat("data", crlf), 256).alias("_whole"))
              .dropDuplicates(["file_id", "line_no"]))
     probe = tails.select("file_id", F.col("line_no").alias("_tail_no"), (F.col("byte_length") + 2).alias("_length"), "_whole")
-    repeats = (attach_small(segs, probe, ["file_id"], row_bound=t.file_count)
+    repeats = (attach_small(segs, probe, ["file_id"], row_bound=t.file_count, text_bytes=64)
                .where((F.col("line_no") < F.col("_tail_no")) & (F.octet_length("data") == F.col("_length"))
                       & (F.sha2("data", 256) == F.col("_whole")))
                .select("file_id").distinct().withColumn("_seen", F.lit(True)))

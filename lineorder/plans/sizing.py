@@ -13,6 +13,7 @@ import tempfile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Bytes per partition an explicit exchange aims for (Spark's default advisory size is 64 MiB;
 # sort partitions hold shuffle rows, which are larger than the compressed scan).
@@ -23,8 +24,9 @@ INPUT_GROWTH = 4
 MAX_PARTITIONS = 1 << 20
 # Spark's stand-in for the size of a relation without statistics.
 UNKNOWN_SIZE = (1 << 63) - 1
-# Largest small side, in rows, that is broadcast on the strength of a proven row bound.
+# Largest small side that is broadcast, in rows and in bytes.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
 
 
 def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
@@ -34,15 +36,16 @@ def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) ->
     summed sizes of the plan's leaf relations: without cost-based statistics a
     join is estimated as the product of its sides, which would ask for far too
     many partitions, while these jobs never grow their input beyond a small
-    factor. Never fewer than ``spark.sql.shuffle.partitions``.
+    factor. Checkpointed rows keep the estimate of the plan that made them, so
+    their files are measured instead. Never fewer than ``spark.sql.shuffle.partitions``.
     """
     spark = df.sparkSession
     floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     plan = df._jdf.queryExecution().optimizedPlan()
     estimate = int(str(plan.stats().sizeInBytes()))
     leaves = plan.collectLeaves()
-    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
-    if max(sizes, default=0) >= UNKNOWN_SIZE:  # checkpointed rows have no statistics
+    sizes = [_leaf_bytes(spark, leaves.apply(i)) for i in range(leaves.size())]
+    if max(sizes, default=0) >= UNKNOWN_SIZE:
         return max(1, floor)
     inputs = sum(sizes)
     size = min(estimate, INPUT_GROWTH * inputs) if inputs > 0 else estimate
@@ -52,15 +55,41 @@ def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) ->
     return wanted
 
 
+def _leaf_bytes(spark, leaf) -> int:
+    """Size of a relation that a plan reads: of its checkpoint files where it has them, else as Catalyst estimates it."""
+    if leaf.nodeName() == "LogicalRDD":
+        stored = leaf.rdd().getCheckpointFile()
+        if stored.isDefined():
+            path = spark._jvm.org.apache.hadoop.fs.Path(stored.get())
+            return int(path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength())
+    return int(str(leaf.stats().sizeInBytes()))
+
+
+def _fits_broadcast(small: DataFrame, rows: int, text_bytes: int | None) -> bool:
+    """Whether ``rows`` rows of ``small`` stay below both limits. Texts are measured unless ``text_bytes`` bounds those of a row."""
+    if rows > BROADCAST_ROW_LIMIT:
+        return False
+    texts = [f.name for f in small.schema if not isinstance(f.dataType, (T.NumericType, T.BooleanType, T.DatetimeType))]
+    fixed = rows * 16 * (1 + len(small.columns))
+    if not texts:
+        return fixed <= BROADCAST_BYTE_LIMIT
+    if text_bytes is not None:
+        return fixed + rows * text_bytes <= BROADCAST_BYTE_LIMIT
+    held = small.agg(F.sum(F.octet_length(F.to_json(F.struct(*texts))))).first()[0] or 0
+    return fixed + held <= BROADCAST_BYTE_LIMIT
+
+
 def attach_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
-                 row_bound: int | None = None) -> DataFrame:
+                 row_bound: int | None = None, text_bytes: int | None = None) -> DataFrame:
     """Join a small derived table onto ``big``.
 
-    Broadcast only when ``row_bound`` proves the small side has at most
-    :data:`BROADCAST_ROW_LIMIT` rows; otherwise a plain join, which adaptive
-    execution may still turn into a broadcast once it measures the side.
+    Broadcast only when the small side is known to stay within
+    :data:`BROADCAST_ROW_LIMIT` and :data:`BROADCAST_BYTE_LIMIT`; otherwise a
+    plain join, which adaptive execution may still turn into a broadcast once
+    it measures the side. ``row_bound`` bounds its rows, and ``text_bytes`` the
+    bytes of all texts in a row; without it, texts are measured by a query over the side.
     """
-    if row_bound is not None and row_bound <= BROADCAST_ROW_LIMIT:
+    if row_bound is not None and _fits_broadcast(small, row_bound, text_bytes):
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 
