@@ -16,7 +16,6 @@ so within a partition folder the part files in name order are the sorted lines.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from lineorder.operators.parse import parse_segments
 from lineorder.plans import requests as Q
 from lineorder.plans.generation import GENERATOR_SEED, request_plan
 from lineorder.operators.generate import generate_records
-from lineorder.plans.sizing import checkpoint_folder, durable, partitions_for
+from lineorder.plans.sizing import durable, partitions_for, scratch_folder
 from lineorder.sources.tables import Tables
 from lineorder.sources.textfiles import line_order_checks, restore_line_ends, scan_columns
 from lineorder.sources.versions import hadoop_path, is_committed, read_current, write_version
@@ -56,18 +55,19 @@ def _write_sorted_lines(df: DataFrame, settled: DataFrame, key: str | list[str],
     write_version(out, settled, target, keys, "text", lineSep=L.CRLF)
 
 
-def write_sort_outputs(spark: SparkSession, folder: str, store: str) -> DataFrame:
+def write_sort_outputs(spark: SparkSession, folder: str, store: str, ok: DataFrame | None = None) -> DataFrame:
     """Run every ok sort request and publish the last writer of each output path.
 
-    Returns one row per output path: output_path, request_id, requests, records.
+    ``ok`` may pass the ok requests if they are known. Returns one row per output path:
+    output_path, request_id, requests, records.
     """
     t = Tables(spark, folder)
-    ok = Q.ok_requests(t)
+    ok = durable(Q.ok_requests(t)) if ok is None else ok
     # Copies of an input line are removed inside each write's range exchange.
     recs = Q.request_records(t, ok)
     _write_sorted_lines(recs.select("request_id", "line_no", "number", "text"),
                         t.sort_requests.select("request_id"), "request_id", os.path.join(store, REQUEST_OUTPUTS))
-    winners = Q.resolve_output_targets(spark, folder)
+    winners = Q.last_writers(ok).select("output_path", "request_id", "requests", "records")
     published = recs.join(winners.select("request_id", "output_path"), "request_id")
     _write_sorted_lines(published.select("output_path", "line_no", "number", "text"),
                         winners.select("output_path"), "output_path", os.path.join(store, PATH_OUTPUTS))
@@ -85,17 +85,18 @@ def read_written_lines(spark: SparkSession, root: str, keys: str) -> DataFrame:
     return parse_segments(lines.withColumn("line_no", F.lit(0).cast("long")))
 
 
-def verify_outputs(spark: SparkSession, folder: str, store: str) -> DataFrame:
+def verify_outputs(spark: SparkSession, folder: str, store: str, ok: DataFrame | None = None) -> DataFrame:
     """Per ok request: records in and out, bad output lines, inversions and multiset equality."""
     t = Tables(spark, folder)
-    ok = Q.ok_requests(t).select("request_id", F.col("records").alias("records_in"))
+    requests = durable(Q.ok_requests(t)) if ok is None else ok
+    ok = requests.select("request_id", F.col("records").alias("records_in"))
     written = read_written_lines(spark, os.path.join(store, REQUEST_OUTPUTS), "request_id BIGINT")
     good = written.where(F.col("outcome") == L.RECORD)
     bad = written.where(F.col("outcome") != L.RECORD).groupBy("request_id").agg(
         F.count(F.lit(1)).alias("bad_out"))
     order = line_order_checks(good.select("request_id", "file_path", "block_start", "row_in_block",
                                           "number", "text"), group="request_id")
-    expected = Q.request_records(t, Q.ok_requests(t)).dropDuplicates(["request_id", "line_no"]) \
+    expected = Q.request_records(t, requests).dropDuplicates(["request_id", "line_no"]) \
         .groupBy("request_id", "number", "text").agg(F.count(F.lit(1)).alias("_in"))
     actual = good.groupBy("request_id", "number", "text").agg(F.count(F.lit(1)).alias("_out"))
     differ = (expected.join(actual, ["request_id", "number", "text"], "full_outer")
@@ -112,9 +113,10 @@ def verify_outputs(spark: SparkSession, folder: str, store: str) -> DataFrame:
 
 def verify_sort_output(spark: SparkSession, folder: str) -> DataFrame:
     """Run the sort requests into a fresh store under the checkpoint folder and verify what was written."""
-    store = os.path.join(checkpoint_folder(spark), f"sort-store-{uuid.uuid4().hex}")
-    write_sort_outputs(spark, folder, store)
-    return durable(verify_outputs(spark, folder, store))
+    ok = durable(Q.ok_requests(Tables(spark, folder)))
+    with scratch_folder(spark) as store:
+        write_sort_outputs(spark, folder, store, ok)
+        return durable(verify_outputs(spark, folder, store, ok))
 
 
 def write_generated_files(spark: SparkSession, folder: str, store: str, seed: int = GENERATOR_SEED) -> DataFrame:
@@ -254,11 +256,11 @@ def read_written_lines_plain(spark: SparkSession, root: str) -> DataFrame:
 
 def restart_sort_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Run the restartable sort, stopping once between its stages and resuming, then read the output."""
-    work = os.path.join(checkpoint_folder(spark), f"restartable-{uuid.uuid4().hex}")
-    output = os.path.join(work, "output")
-    restartable_sort(spark, folder, os.path.join(work, "work"), output, stop_after_runs=True)
-    restartable_sort(spark, folder, os.path.join(work, "work"), output)
-    return durable(read_sorted_output(spark, output))
+    with scratch_folder(spark) as scratch:
+        work, output = os.path.join(scratch, "work"), os.path.join(scratch, "output")
+        restartable_sort(spark, folder, work, output, stop_after_runs=True)
+        restartable_sort(spark, folder, work, output)
+        return durable(read_sorted_output(spark, output))
 
 
 def export_sorted(spark: SparkSession, folder: str, dst: str, single_file: bool = False) -> None:
@@ -321,9 +323,9 @@ def parts_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def export_parts_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Export the sorted records into a fresh folder under the checkpoint folder and list its parts."""
-    dst = os.path.join(checkpoint_folder(spark), f"export-{uuid.uuid4().hex}")
-    export_sorted(spark, folder, dst)
-    return durable(parts_manifest(spark, dst))
+    with scratch_folder(spark) as dst:
+        export_sorted(spark, folder, dst)
+        return durable(parts_manifest(spark, dst))
 
 
 def write_byte_shards(spark: SparkSession, folder: str, dst: str, shard_bytes: int = 64 * 1024 * 1024) -> DataFrame:

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import math
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,6 +118,17 @@ def checkpoint_folder(spark) -> str:
     return sc.getCheckpointDir()
 
 
+@contextmanager
+def scratch_folder(spark) -> Iterator[str]:
+    """A new folder that all machines share, for as long as the block runs; it is removed at the end."""
+    path = f"{checkpoint_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Reliably checkpoint ``df`` into the session's checkpoint folder (eagerly)."""
     checkpoint_folder(df.sparkSession)
