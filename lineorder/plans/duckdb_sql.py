@@ -14,7 +14,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 # Queries over sort requests also need the resolved-requests expressions.
 _REQUEST_QUERIES = {"sort_request_status", "sort_file_requests", "resolve_output_targets", "verify_sort_output",
-                    "sorted_runs", "multi_pass_merge", "request_run_plan"}
+                    "sorted_runs", "multi_pass_merge", "request_run_plan", "merge_late_segments"}
 # Queries over generate requests only read gen_requests.
 _STANDALONE = {"gen_request_status", "plan_generation"}
 _SHARED = {"segments", "requests"}

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineorder.functions import lines as L
+from lineorder.operators.locate import locate
 from lineorder.operators.parse import files_with_bad_lines
 from lineorder.operators.positions import with_positions
 from lineorder.operators.sequence import in_line_order
@@ -52,6 +53,14 @@ def export_sorted_lines(spark: SparkSession, folder: str) -> DataFrame:
         "pos", L.canonical_line(F.col("number"), F.col("text")).alias("line"), "byte_length", "start_offset")
 
 
+def locate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each pool text's lines stand in the globally sorted file, or would stand if there are none."""
+    t = Tables(spark, folder)
+    size = L.canonical_byte_length(F.col("number"), F.col("text"))
+    found = locate(record_rows(t, UNSORTED), t.text_pool, COPY_KEY, size)
+    return t.text_pool.select("pool_id", "text").join(found, "text", "left").select("pool_id", "text", "records", "first_pos", "start_offset", "bytes")
+
+
 def first_k_records(spark: SparkSession, folder: str, k: int = FIRST_K) -> DataFrame:
     """The first k records of the global order, without sorting or shuffling the whole input.
 
