@@ -7,7 +7,7 @@ shingles. Comparing every pair is out of the question, so three steps leave few
   of that order. A document with enough shingles of its own can't be linked at all and is done.
 * Documents of the same shingle set become one.
 * Prefixes are indexed. A rare shingle is indexed alone. Frequent ones would bring too many documents
-  together, so the prefix takes one more shingle and frequent ones are indexed as combinations of two.
+  together, so the prefix is extended and frequent ones are indexed as combinations of two of the same class.
 
 Documents that an index entry connects are then compared exactly. Within a group of near copies most
 comparisons are saved by a search that never looks again at a document that it has already linked.
@@ -37,19 +37,42 @@ def linked(shared: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np
     return 100 * shared >= percent * (a + b - shared)
 
 
+def pairs_within_classes(keys: np.ndarray, classes: int) -> np.ndarray:
+    """An entry for each pair of keys that fall in the same of ``classes`` classes, in the order of ``keys``."""
+    of = (keys >> np.uint64(20)) % np.uint64(classes)
+    order = np.argsort(of, kind="stable")
+    of, keys = of[order], keys[order]
+    found, step = [keys[:0]], 1
+    while (same := of[step:] == of[:-step]).any():
+        found.append(mix(keys[:-step][same] * np.uint64(3) + keys[step:][same]))
+        step += 1
+    return np.concatenate(found)
+
+
 def index_entries(keys: np.ndarray, documents: np.ndarray, percent: int, frequent: int) -> np.ndarray:
-    """Index entries of one document's shingles, of which each is in so many ``documents``; none if it can't be linked."""
-    spare = len(keys) - (percent * len(keys) + 99) // 100  # shingles that a linked document may lack
-    if np.count_nonzero(documents == 1) > spare:
+    """Index entries of one document's shingles, of which each is in so many ``documents``; none if it can't be linked.
+
+    If the rarest shingle that two linked documents share is rare, both index it alone. If not, they share one more
+    frequent shingle than there are classes in a prefix that is longer by as many, so two of them are in one
+    class. The number of classes grows with the prefix, so a class holds few and entries stay in proportion
+    to the prefix. It depends on the smaller document's size, so a larger one indexes for smaller ones too.
+    """
+    size = len(keys)
+    least = (percent * size + 99) // 100  # a linked document holds as many of these shingles, and has as many itself
+    spare = size - least
+    if not size or np.count_nonzero(documents == 1) > spare:
         return keys[:0]
     order = np.lexsort((keys, documents))
-    keys, documents = keys[order][: spare + 2], documents[order][: spare + 2]
-    single = keys[: spare + 1][(documents <= frequent)[: spare + 1] & (documents > 1)[: spare + 1]]
-    often = keys[documents > frequent]
-    if len(order) < 2 or spare + 2 > len(order):
-        return np.concatenate([single, often])  # too small for two shared shingles
-    a, b = np.triu_indices(len(often), 1)
-    return np.concatenate([single, mix(often[a] * np.uint64(3) + often[b])])
+    keys, documents = keys[order], documents[order]
+    prefix = documents[: spare + 1]
+    entries = [keys[: spare + 1][(prefix > 1) & (prefix <= frequent)]]
+    if prefix[-1] > frequent:
+        for band in range(least.bit_length() - 1, size.bit_length()):
+            smallest = 1 << band
+            classes = min(smallest * (100 - percent) // 100 or 1, (percent * smallest + 99) // 100 - 1)
+            often = keys[: spare + classes + 1][documents[: spare + classes + 1] > frequent]
+            entries.append(pairs_within_classes(often, classes) if classes else often)
+    return np.unique(np.concatenate(entries))
 
 
 def search_links(keys: list[np.ndarray], percent: int) -> np.ndarray:
