@@ -156,18 +156,34 @@ def test_language_model(documents, texts):
 
     def mixed(before, word):
         alone = (counts[word] + 1) / (total + distinct + 1)
-        return 0.1 * pairs[before, word] / counts[before] + 0.9 * alone if counts[before] else alone
+        power = int(math.log2(pairs[before, word])) if pairs[before, word] else None
+        together = 0 if power is None else (2**power + 2 ** (power + 1) - 1) / 2  # the middle of its range
+        return 0.1 * min(together / counts[before], 1) + 0.9 * alone if counts[before] else alone
 
-    rows = language_model.score_texts(documents, F.col("doc_id") % 7 == 2).collect()
+    rows, same = language_model.score_texts(documents, F.col("doc_id") % 7 == 2).collect(), []
     for row in rows:
         own = split[row.doc_id]
         assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (out(row.doc_id), len(own), sum(w in counts for w in own), total)
         assert math.isclose(row.base_score, sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in own), rel_tol=1e-9)
-        assert math.isclose(row.score, sum(math.log10(mixed(*p)) for p in zip([None, *own], own, strict=False)), rel_tol=1e-9)
+        # The filter may take a pair for one seen more often, but never for a rarer one.
+        plain = sum(math.log10(mixed(*p)) for p in zip([None, *own], own, strict=False))
+        same.append(math.isclose(row.score, plain, rel_tol=1e-9))
+        assert same[-1] or plain < row.score < plain + 0.02 * len(own) + 3
+    assert sum(same) > 0.8 * len(same)
     held = [r for r in rows if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_pair_filter():
+    keys = np.random.default_rng(2).integers(0, 1 << 63, 60_000, np.uint64)
+    counts = np.random.default_rng(3).geometric(0.2, 40_000)
+    powers = language_model.PairFilter(keys[:40_000], counts).powers(keys)
+    right = np.concatenate([np.floor(np.log2(counts)) + 1, np.zeros(20_000)])
+    assert (powers >= right).all()
+    assert (powers == right).mean() > 0.995
+    assert language_model.PairFilter(keys[:0], counts[:0]).powers(keys).max() == 0
+
+
 def test_a_pair_seen_once_is_known(spark):
     rows = [(1, "red fox"), (2, "old owl"), (3, "red fox"), (4, "red owl")]  # the last two are held out
     docs = spark.createDataFrame(rows, "doc_id long, text string")
