@@ -11,6 +11,7 @@ Writing a key again replaces all of its lines, also when nothing is left of
 them. A failed request leaves its output path as it was.
 Rows are range-partitioned on (key, text, number) and sorted inside each task,
 so within a partition folder the part files in name order are the sorted lines.
+Sorted input files and sorted runs are single files, each written by one task.
 """
 
 from __future__ import annotations
@@ -36,18 +37,18 @@ GENERATED = "generated"
 
 
 def _write_sorted_lines(df: DataFrame, settled: DataFrame, key: str | list[str], target: str,
-                        tie_break: tuple[str, ...] = ("line_no",), drop_copies: bool = True) -> None:
+                        tie_break: tuple[str, ...] = ("line_no",), drop_copies: bool = True, one_file: bool = False) -> None:
     """Write (keys, number, text, tie-break columns) as CR LF lines, one folder per key value, in sort order.
 
     The new lines replace those of every key in ``settled``.
     Rows equal in the keys, text, number and ``tie_break`` are copies. They fall
     in one range partition, so ``drop_copies`` removes them there, with no
-    exchange of their own.
+    exchange of their own. ``one_file`` has one task write all lines of a key, as a single file.
     """
     keys = [key] if isinstance(key, str) else list(key)
     order = [*keys, "text", "number", *tie_break]
     n = partitions_for(df)
-    ranged = df.repartitionByRange(n, *order)
+    ranged = df.repartition(n, *keys) if one_file else df.repartitionByRange(n, *order)
     if drop_copies:
         ranged = ranged.dropDuplicates(order)
     ordered = ranged.sortWithinPartitions(*order)
@@ -365,7 +366,7 @@ def write_sorted_files(spark: SparkSession, folder: str, dst: str) -> DataFrame:
     bad = files_with_bad_lines(t.parsed).select("file_id")
     recs = attach_small(record_rows(t, UNSORTED), bad, ["file_id"], "left_anti", row_bound=t.file_count)
     _write_sorted_lines(recs.select("file_id", "line_no", "number", "text"), t.line_files.select("file_id"),
-                        "file_id", dst)
+                        "file_id", dst, one_file=True)
     return sort_failures(spark, folder)
 
 
@@ -375,7 +376,7 @@ def write_sorted_runs(spark: SparkSession, folder: str, dst: str) -> None:
     runs = Q.request_runs(t)
     # The runs hold each record once already.
     _write_sorted_lines(runs.select("request_id", "run", "line_no", "number", "text"),
-                        t.sort_requests.select("request_id"), ["request_id", "run"], dst, drop_copies=False)
+                        t.sort_requests.select("request_id"), ["request_id", "run"], dst, drop_copies=False, one_file=True)
 
 
 def write_merged_batches(spark: SparkSession, folder: str, dst: str) -> None:

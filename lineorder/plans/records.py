@@ -13,7 +13,7 @@ from lineorder.functions import lines as L
 from lineorder.operators import profile as P
 from lineorder.operators.parse import distinct_segments, files_with_bad_lines, records_of
 from lineorder.operators.positions import with_positions
-from lineorder.operators.sequence import in_line_order
+from lineorder.operators.sequence import leading_rows
 from lineorder.plans.common import UNSORTED, record_rows, uniform01, unique_records
 from lineorder.plans.sizing import attach_small
 from lineorder.sources.tables import Tables
@@ -193,10 +193,8 @@ def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def limit_bytes(spark: SparkSession, folder: str, size: int = LIMIT_BYTES_SIZE) -> DataFrame:
     """Per unsorted file, the shortest leading run of records whose canonical bytes reach ``size``."""
-    t = Tables(spark, folder)
-    recs = P.with_byte_length(record_rows(t, UNSORTED))
-    ordered = in_line_order(recs, within=["file_id"], order="line_no", running={"start_offset": "byte_length"})
-    return ordered.where(F.col("start_offset") < size).select("file_id", "line_no", "start_offset", "byte_length")
+    sized = P.with_byte_length(record_rows(Tables(spark, folder), UNSORTED))
+    return leading_rows(sized, "file_id", "line_no", "byte_length", size).select("file_id", "line_no", "start_offset", "byte_length")
 
 
 def pool_usage(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,6 +86,9 @@ def test_per_file_runs_and_batches_are_sorted(spark, small, tmp_path):
     jobs.write_sorted_runs(spark, small, str(tmp_path / "runs"))
     runs = _folder_records(spark, str(tmp_path / "runs"), "request_id BIGINT, run BIGINT").withColumn(
         "run_key", F.regexp_extract("file_path", r"(request_id=[^/]+/run=[^/]+)", 1))
+    for written in (lines, runs):
+        files = written.select("file_path").distinct().collect()
+        assert len(files) == len({os.path.dirname(f.file_path) for f in files})  # a single file for each file or run
     run_checks = line_order_checks(runs, group="run_key").collect()
     assert sum(r.records for r in run_checks) == requests.sorted_runs(spark, small).count()
     assert all(r.inversions == 0 for r in run_checks)

@@ -114,6 +114,18 @@ def test_sort_in_place_keeps_input_until_done(spark, tmp_path):
     _write(os.path.join(src, "input.txt"), GOLDEN_INPUT)
     sort_file(spark, src, src)
     assert _parts(src) == GOLDEN_OUTPUT
+    [replaced] = glob.glob(f"{src}.replaced-*")
+    assert open(os.path.join(replaced, "input.txt"), "rb").read() == GOLDEN_INPUT
+    with pytest.raises(ValueError, match="refusing"):
+        sort_file(spark, src, os.path.join(src, "inside"))
+
+
+def test_failed_sort_in_place_changes_nothing(spark, tmp_path):
+    src = str(tmp_path / "data")
+    _write(os.path.join(src, "input.txt"), b"2. b\r\nno number\r\n")
+    with pytest.raises(Exception, match="bad line"):
+        sort_file(spark, src, src)
+    assert os.listdir(src) == ["input.txt"]
 
 
 @pytest.mark.parametrize("data,expected", [
