@@ -15,6 +15,7 @@ text exactly.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -127,10 +128,29 @@ def read_turns(formatted: DataFrame) -> DataFrame:
     return formatted.select("conv_id", "turn", unescaped(role).alias("role"), unescaped(shown).alias("text"), unescaped(learned).alias("learned"), F.char_length(whole).alias("chars"))
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
+def plain_text(escaped_text: str) -> str:
+    """What :func:`escaped` was given."""
+    return re.sub(r"<(\\*)\\\|", r"<\1|", escaped_text)
+
+
+def split_turns(output: str) -> tuple[list[tuple[str, str]], str]:
+    """Cut a conversation's formatted text at its turn marks: role and text of each whole turn, and what is left after them."""
+    turns = []
+    while (end := output.find(END)) >= 0:
+        turn, output = output[:end], output[end + len(END) + 1 :]
+        if not turn.startswith(START):
+            raise ValueError(f"a turn begins with {turn[:40]!r}")
+        role, _, text = turn[len(START) :].partition("\n")
+        role = re.sub(r"(?<!\\)((?:\\\\)*)\\n", "\\1\n", role).replace("\\\\", "\\")
+        turns.append((plain_text(role), plain_text(text)))
+    return turns, output
+
+
+def conversation_digests(formatted: DataFrame) -> DataFrame:
     """One row for each conversation: counts and SHA-256 digests of its turns and its learned text.
 
-    ``turns`` has the columns of :func:`read_turns`. A conversation's rows are sorted and then read as a
+    All of them are read from the formatted text of the whole conversation, which is cut at its turn marks
+    wherever these stand. ``formatted`` has the columns of :func:`format_turns`. A conversation's rows are sorted and then read as a
     stream, so one of any length needs no more memory than an Arrow batch. Equal turn numbers go in the order of role and text.
     """
 
@@ -139,23 +159,29 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         current, state = None, None
 
         def row() -> pa.RecordBatch:
-            conv, n, said, learned, loss, chars = state
+            conv, n, said, learned, loss, chars, rest = state
+            if rest:
+                raise ValueError(f"conversation {conv} ends inside a turn")
             return pa.RecordBatch.from_pylist([dict(zip(names, (conv, n, said.hexdigest(), learned, loss.hexdigest(), chars), strict=True))], schema=schema)
 
         schema = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
         for batch in batches:
-            for conv, role, text, learned, chars in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text", "learned", "chars")), strict=True):
+            for conv, output, start, end in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "formatted", "loss_start", "loss_end")), strict=True):
                 if state is None or conv != current:
                     if state is not None:
                         yield row()
-                    current, state = conv, [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                state[1] += 1
-                state[2].update(f"{role}\n{text}\n".encode())
+                    current, state = conv, [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0, ""]
+                turns, state[6] = split_turns(state[6] + output)
+                for role, text in turns:
+                    state[1] += 1
+                    state[2].update(f"{role}\n{text}\n".encode())
+                learned = plain_text(output[start:end])
                 state[3] += len(learned)
                 state[4].update(learned.encode())
-                state[5] += chars
+                state[5] += len(output)
         if state is not None:
             yield row()
 
-    return turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(
+    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    return ordered.select("conv_id", "formatted", "loss_start", "loss_end").mapInArrow(
         run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
