@@ -1,7 +1,7 @@
 """From raw documents to a training mix, in five stages that each write what they keep.
 
 Each stage takes (spark, docs, folder) and returns a DataFrame, written as Parquet and read again as
-the next stage's documents, so a stage that fails can start anew from the last one's files. Decisions
+the next stage's documents, so no stage is worked out again for a later one. Decisions
 are joined back by the place of a row in these files, as ids may be missing or repeat.
 """
 
