@@ -29,7 +29,7 @@ from lineorder.operators.generate import generate_records
 from lineorder.plans.sizing import durable, partitions_for, scratch_folder
 from lineorder.sources.tables import Tables
 from lineorder.sources.textfiles import line_order_checks, restore_line_ends, scan_columns
-from lineorder.sources.versions import hadoop_path, is_committed, read_current, write_version
+from lineorder.sources.versions import read_current, write_version
 
 REQUEST_OUTPUTS = "requests"
 PATH_OUTPUTS = "outputs"
@@ -188,93 +188,23 @@ def read_quarantine(spark: SparkSession, warehouse: str) -> DataFrame:
                         "parquet")
 
 
-RUNS = "runs"
-
-
-def restartable_sort(spark: SparkSession, folder: str, work: str, output: str,
-                     stop_after_runs: bool = False) -> str:
-    """Sort all unsorted records into ``output`` so that a stop at any point can be resumed.
-
-    1. Sorted runs: one range exchange and a sort per task, written as CR LF
-       part files under ``<work>/runs`` with Spark's commit protocol. A
-       stopped job commits nothing; its partial files are discarded when the
-       stage runs again. A committed stage (``_SUCCESS``) is skipped.
-    2. Publish: the finished runs folder, made by this job, is renamed to
-       ``output``, so the output appears whole or not at all.
-
-    ``stop_after_runs`` ends after stage 1, as a stop between stages would.
-    Returns ``output``.
-    """
-    from lineorder.plans.common import UNSORTED, record_rows
-
-    if is_committed(spark, output):
-        return output
-    runs = os.path.join(work, RUNS)
-    if not is_committed(spark, runs):
-        t = Tables(spark, folder)
-        recs = record_rows(t, UNSORTED)
-        n = partitions_for(recs)
-        keys = ["text", "number", "file_id", "line_no"]
-        ordered = (recs.repartitionByRange(n, *keys).dropDuplicates(keys).sortWithinPartitions(*keys))
-        (ordered.select(L.canonical_line(F.col("number"), F.col("text")).alias("value"))
-         .write.mode("overwrite").option("lineSep", L.CRLF).text(runs))
-    if stop_after_runs:
-        return output
-    fs, src = hadoop_path(spark, runs)
-    _, dst = hadoop_path(spark, output)
-    if fs.exists(dst):
-        raise FileExistsError(f"{output} exists without a finished sort in it")
-    parent = dst.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(src, dst):
-        raise OSError(f"could not publish {runs} as {output}")
-    return output
-
-
-def read_sorted_output(spark: SparkSession, output: str) -> DataFrame:
-    """Records of a sorted output folder numbered in part-file order: pos, number, text."""
-    from lineorder.operators.positions import with_positions
-
-    lines = read_written_lines_plain(spark, output)
-    part = F.regexp_extract(F.element_at(F.split("file_path", "/"), -1), r"part-(\d+)", 1).cast("long")
-    ranked = with_positions(lines.withColumn("_part_index", part),
-                            order_by=["_part_index", "file_path", "block_start", "row_in_block"])
-    return ranked.select("pos", "number", "text")
-
-
-def read_written_lines_plain(spark: SparkSession, root: str) -> DataFrame:
-    raw = spark.read.option("lineSep", L.CRLF).text(root)
-    lines = raw.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_in_block"),
-        F.concat(F.col("value").cast("binary"), F.lit(bytearray(L.CRLF.encode("ascii")))).alias("data"),
-        F.lit(0).cast("long").alias("line_no"),
-    )
-    return parse_segments(lines).where(F.col("outcome") == L.RECORD)
-
-
-def restart_sort_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the restartable sort, stopping once between its stages and resuming, then read the output."""
-    with scratch_folder(spark) as scratch:
-        work, output = os.path.join(scratch, "work"), os.path.join(scratch, "output")
-        restartable_sort(spark, folder, work, output, stop_after_runs=True)
-        restartable_sort(spark, folder, work, output)
-        return durable(read_sorted_output(spark, output))
-
-
-def export_sorted(spark: SparkSession, folder: str, dst: str, single_file: bool = False) -> None:
+def export_sorted(spark: SparkSession, folder: str, dst: str, single_file: bool = False, quarantine: str | None = None) -> None:
     """Write all unsorted records, in sort order, as canonical CR LF lines under ``dst``.
 
     Part files in name order are the sorted lines (one file with
     ``single_file``). A null field or a CR in a text fails the job, and
     ``dst`` may not be a folder the records are read from.
+    The bad lines of the same files go to the Parquet folder ``quarantine``,
+    if given, as file_id, line_no, outcome and their bytes.
     """
-    from lineorder.plans.common import UNSORTED, record_rows
+    from lineorder.plans.common import UNSORTED, keep_role, record_rows
     from lineorder.sources.textfiles import sort_records, write_records
 
-    recs = record_rows(Tables(spark, folder), UNSORTED)
+    t = Tables(spark, folder)
+    if quarantine:
+        bad = keep_role(t.parsed.where(F.col("outcome").isin(*L.BAD_OUTCOMES)), t, UNSORTED)
+        bad.select("file_id", "line_no", "outcome", "data").dropDuplicates(["file_id", "line_no"]).write.mode("overwrite").parquet(quarantine)
+    recs = record_rows(t, UNSORTED)
     keys = ["file_id", "line_no"]
     ordered = sort_records(recs.dropDuplicates(keys), tie_break=tuple(keys))
     write_records(ordered.select("number", "text"), dst, single_file)

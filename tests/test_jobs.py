@@ -44,13 +44,21 @@ def test_generated_files_match_report(spark, small, tmp_path):
     assert total <= sum(r.bytes for r in report.values())
 
 
+def unsorted_bad_lines(spark, folder):
+    unsorted = spark.read.parquet(f"{folder}/line_files.parquet").where("role = 'unsorted'")
+    report = records.quarantine_report(spark, folder).where(F.col("outcome").isin("bad_eol", "no_separator", "number_too_long", "bad_number"))
+    return report.join(unsorted, "file_id", "left_semi").collect()
+
+
 def test_export_and_byte_shards(spark, small, tmp_path):
     from lineorder.plans import sorting
 
     records_sorted = sorting.export_sorted_lines(spark, small).orderBy("pos").collect()
     expected = b"".join(r.line.encode("ascii") + b"\r\n" for r in records_sorted)
     out = str(tmp_path / "export")
-    jobs.export_sorted(spark, small, out)
+    jobs.export_sorted(spark, small, out, quarantine=str(tmp_path / "bad"))
+    bad = spark.read.parquet(str(tmp_path / "bad")).groupBy("file_id", "outcome").count()
+    assert {tuple(r) for r in bad.collect()} == {(r.file_id, r.outcome, r.segments) for r in unsorted_bad_lines(spark, small)}
     got = b"".join(open(p, "rb").read() for p in sorted(glob.glob(os.path.join(out, "part-*"))))
     assert got == expected
     shards = str(tmp_path / "shards")
