@@ -23,12 +23,8 @@ small table is broadcast only under a proven row bound.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,25 +120,34 @@ def _tag_with_running_sums(ordered: DataFrame, weights: dict[str, str]) -> DataF
     """Partition id, row index and running weight sums in physical row order.
 
     Spark has no running sum over a partition's physical order without a new
-    exchange, so this one pass uses Arrow batches, in which all other columns
-    pass through untouched; sums carry across the batches of a partition.
+    exchange, so this one pass uses Arrow batches; state carries across the
+    batches of a partition and rows keep their order.
     """
-    added = [T.StructField("_part", T.IntegerType(), False), T.StructField("_idx", T.LongType(), False)]
-    added += [T.StructField(f"_run_{o}", T.LongType(), False) for o in weights]
-    schema = T.StructType([*ordered.schema.fields, *added])
-    names, columns = schema.names, list(weights.values())
-
-    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, seen, carried = TaskContext.get().partitionId(), 0, [0] * len(columns)
-        for batch in batches:
-            size, sums = batch.num_rows, []
-            for i, column in enumerate(columns):
-                weight = pc.fill_null(batch.column(column).cast(pa.int64()), 0)
-                upto = pc.add(pc.cumulative_sum(weight), carried[i])
-                sums.append(pc.subtract(upto, weight))
-                carried[i] = upto[-1].as_py() if size else carried[i]
-            places = [pa.array(np.full(size, part, np.int32)), pa.array(np.arange(seen, seen + size, dtype=np.int64))]
+    fields = list(ordered.schema.fields) + [
+        T.StructField("_part", T.IntegerType(), False),
+        T.StructField("_idx", T.LongType(), False),
+    ] + [T.StructField(f"_run_{o}", T.LongType(), False) for o in weights]
+    schema = T.StructType(fields)
+    items = list(weights.items())
+
+    def tag(batches):
+        import numpy as np
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        seen = 0
+        carried = {o: 0 for o, _ in items}
+        for pdf in batches:
+            size = len(pdf)
+            pdf["_part"] = np.int32(part)
+            pdf["_idx"] = np.arange(seen, seen + size, dtype=np.int64)
+            for o, w in items:
+                vals = pdf[w].fillna(0).astype(np.int64).to_numpy()
+                csum = np.cumsum(vals)
+                pdf[f"_run_{o}"] = carried[o] + csum - vals
+                if size:
+                    carried[o] += int(csum[-1])
             seen += size
-            yield pa.RecordBatch.from_arrays([*batch.columns, *places, *sums], names=names)
+            yield pdf
 
-    return ordered.mapInArrow(tag, schema)
+    return ordered.mapInPandas(tag, schema)
